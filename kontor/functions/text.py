@@ -112,7 +112,11 @@ def utc_date(ts: Column) -> Column:
 
 
 def nfc_fold(c: Column) -> Column:
-    """NFC-normalise, case-fold and collapse white-space runs (vectorised UDF)."""
+    """NFC-normalise, case-fold and collapse white-space runs (vectorised UDF).
+
+    Spark has no Unicode normalisation function, so this one step runs as an
+    Arrow-batched pandas UDF; everything around it stays in the JVM.
+    """
     return _nfc_fold_udf()(c)
 
 

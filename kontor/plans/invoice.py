@@ -404,7 +404,3 @@ SELECT lands.land,
   (SELECT count(*) FROM hl x WHERE x.land = lands.land) AS joined,
   (SELECT count(*) FROM facts x WHERE x.land = lands.land) AS facts
 FROM lands"""
-FEED_ROWS_PARSED_SQL = INVOICE_CTES_SQL + """
-SELECT feed, line_no, ProdIndex, Thumbnail, fields, header_fields,
-       CASE WHEN fields < header_fields THEN 'short' WHEN fields > header_fields THEN 'long' ELSE 'ok' END AS shape
-FROM feed_parsed"""
