@@ -1,13 +1,14 @@
-"""Ordered-neighbour operators that stay parallel inside a hot group.
-
-A ``lag`` window partitioned by a group key puts each group into one task. When
-one group holds a third of all rows (a whole land, the cash-sale customer) that
-task becomes the job. ``with_previous`` instead range-partitions on the full
-sort key, so Spark's sampled range bounds split a hot group across many tasks.
-Each task walks its sorted rows with Arrow and fills in the previous row of
-the same group; the first row of each partition is then patched from the last
-row of the preceding non-empty partition, which comes from a table with one
-row per partition.
+"""Ordered operators that stay parallel inside a hot group.
+
+A window partitioned by a group key puts each group into one task. When one
+group holds a third of all rows (a whole land, the cash-sale customer) that
+task becomes the job. These operators instead cut the full sort key into
+ranges ("buckets"): bounds come from a bounded random sample, every row gets
+the number of its range from its own key, and rows are hash-partitioned by
+bucket and sorted inside partitions. Each task walks its sorted rows with
+Arrow; results are stitched across buckets through a table with one row per
+bucket (and group). Bucket numbers depend only on the data, so recomputing a
+stage can never disagree with another stage about where a row went.
 """
 
 from __future__ import annotations
@@ -20,6 +21,37 @@ from pyspark.sql import types as T
 
 from kontor.session import ship_package
 
+SAMPLE_PER_BUCKET = 64
+
+
+def range_buckets(df: DataFrame, sort_cols: Sequence[str], buckets: int, seed: int = 17) -> DataFrame:
+    """Add ``_bucket``: the index of the key range a row's sort key falls in.
+
+    Bounds are quantiles of a sample of at most ``buckets * SAMPLE_PER_BUCKET``
+    keys, taken as the rows with the smallest seeded random numbers (a
+    per-task top-k, not a sort of the data).
+    """
+    key = F.struct(*[F.col(c) for c in sort_cols])
+    m = buckets * SAMPLE_PER_BUCKET
+    sample = [r["_k"] for r in df.select(key.alias("_k")).orderBy(F.rand(seed)).limit(m).collect()]
+    if len(sample) < 2 or buckets < 2:
+        return df.withColumn("_bucket", F.lit(0))
+    sample.sort(key=_sort_key)
+    step = len(sample) / buckets
+    bounds = []
+    for i in range(1, buckets):
+        b = sample[min(int(i * step), len(sample) - 1)]
+        if not bounds or _sort_key(b) != _sort_key(bounds[-1]):
+            bounds.append(b)
+    schema = df.select(key.alias("_k")).schema["_k"].dataType
+    literal = F.array(*[F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(b, schema.fields)])
+                        for b in bounds])
+    return df.withColumn("_bucket", F.size(F.filter(literal, lambda b: b <= key)).cast("int"))
+
+
+def _sort_key(row):
+    return tuple((v is not None, v) for v in row)
+
 
 def _null_safe_equal(pc, a, b):
     both_null = pc.and_(pc.is_null(a), pc.is_null(b))
@@ -30,16 +62,15 @@ def _neighbour_walker(group_cols, carry_cols, prefix):
     def walk(batches):
         import pyarrow as pa
         import pyarrow.compute as pc
-        from pyspark import TaskContext
 
-        pid = TaskContext.get().partitionId()
         last = None
+        keys = ["_bucket"] + list(group_cols)
         for rb in batches:
             n = rb.num_rows
             if n == 0:
                 continue
             same = None
-            for g in group_cols:
+            for g in keys:
                 arr = rb.column(g)
                 head = pa.array([last[g] if last else None], type=arr.type)
                 prev = pa.concat_arrays([head, arr.slice(0, n - 1)])
@@ -47,53 +78,104 @@ def _neighbour_walker(group_cols, carry_cols, prefix):
                 same = eq if same is None else pc.and_(same, eq)
             if last is None:
                 same = pa.concat_arrays([pa.array([False]), same.slice(1)])
-            arrays = list(rb.columns)
-            names = list(rb.schema.names)
+            arrays, names = list(rb.columns), list(rb.schema.names)
             for c in carry_cols:
                 arr = rb.column(c)
                 head = pa.array([last[c] if last else None], type=arr.type)
                 prev = pa.concat_arrays([head, arr.slice(0, n - 1)])
                 arrays.append(pc.if_else(same, prev, pa.nulls(n, type=arr.type)))
                 names.append(prefix + c)
-            first = [last is None] + [False] * (n - 1)
-            arrays.append(pa.array([pid] * n, type=pa.int32()))
-            names.append("_pid")
-            arrays.append(pa.array(first, type=pa.bool_()))
-            names.append("_first")
-            last = {c: rb.column(c)[n - 1].as_py() for c in set(group_cols) | set(carry_cols)}
+            last = {c: rb.column(c)[n - 1].as_py() for c in set(keys) | set(carry_cols)}
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     return walk
 
 
 def with_previous(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                  carry_cols: Sequence[str], prefix: str = "prev_", num_partitions: int | None = None) -> DataFrame:
+                  carry_cols: Sequence[str], prefix: str = "prev_", num_buckets: int | None = None) -> DataFrame:
     """Add ``prefix + c`` for each carry column: its value on the previous row of
     the same group in ascending (group, order) order, null on a group's first
     row. Rows should be unique in (group, order) for a deterministic result."""
     group_cols, order_cols, carry_cols = list(group_cols), list(order_cols), list(carry_cols)
     spark = df.sparkSession
     ship_package(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = group_cols + order_cols
-    ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-    schema = T.StructType(
-        list(df.schema.fields)
-        + [T.StructField(prefix + c, df.schema[c].dataType, True) for c in carry_cols]
-        + [T.StructField("_pid", T.IntegerType(), False), T.StructField("_first", T.BooleanType(), False)]
-    )
-    walked = ranged.mapInArrow(_neighbour_walker(group_cols, carry_cols, prefix), schema)
-
-    # Last row of every non-empty partition; one row per partition.
+    bucketed = range_buckets(df, sort_cols, n)
+    ordered = bucketed.repartition(n, "_bucket").sortWithinPartitions("_bucket", *sort_cols)
+    schema = T.StructType(list(bucketed.schema.fields)
+                          + [T.StructField(prefix + c, df.schema[c].dataType, True) for c in carry_cols])
+    walked = ordered.mapInArrow(_neighbour_walker(group_cols, carry_cols, prefix), schema)
+
+    # Last row of every non-empty bucket, and for each bucket the tail of the
+    # preceding non-empty one; at most one row per bucket.
     tail_cols = list(dict.fromkeys(sort_cols + carry_cols))
-    tails = walked.groupBy("_pid").agg(F.max(F.struct(*[F.col(c) for c in tail_cols])).alias("_tail"))
-    tails = tails.select("_pid", F.lag("_tail").over(Window.orderBy("_pid")).alias("_prev_tail"))
+    tails = bucketed.groupBy("_bucket").agg(F.max(F.struct(*[F.col(c) for c in tail_cols])).alias("_tail"))
+    heads = bucketed.groupBy("_bucket").agg(F.min(F.struct(*[F.col(c) for c in sort_cols])).alias("_head"))
+    prev_tail = tails.select("_bucket", F.lag("_tail").over(Window.orderBy("_bucket")).alias("_prev_tail"))
+    starts = heads.join(prev_tail, "_bucket")
 
-    joined = walked.join(F.broadcast(tails), "_pid", "left")
-    same_group = F.lit(True)
+    joined = walked.join(F.broadcast(starts), "_bucket", "left")
+    is_head = F.lit(True)
+    same_group = F.col("_prev_tail").isNotNull()
+    for c in sort_cols:
+        is_head = is_head & F.col(c).eqNullSafe(F.col("_head").getField(c))
     for g in group_cols:
         same_group = same_group & F.col(g).eqNullSafe(F.col("_prev_tail").getField(g))
-    patch = F.col("_first") & F.col("_prev_tail").isNotNull() & same_group
+    patch = is_head & same_group
     fixed = {prefix + c: F.when(patch, F.col("_prev_tail").getField(c)).otherwise(F.col(prefix + c))
              for c in carry_cols}
     return joined.withColumns(fixed).select(*df.columns, *[prefix + c for c in carry_cols])
+
+
+def _run_counter(group_cols):
+    def count(batches):
+        import pyarrow as pa
+
+        keys = ["_bucket"] + list(group_cols)
+        last_key, idx = None, 0
+        for rb in batches:
+            n = rb.num_rows
+            if n == 0:
+                continue
+            cols = [rb.column(g).to_pylist() for g in keys]
+            local = []
+            for i in range(n):
+                key = tuple(c[i] for c in cols)
+                idx = idx + 1 if key == last_key else 1
+                last_key = key
+                local.append(idx)
+            yield pa.RecordBatch.from_arrays(list(rb.columns) + [pa.array(local, type=pa.int64())],
+                                             names=list(rb.schema.names) + ["_local"])
+
+    return count
+
+
+def number_rows(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], name: str = "row_no",
+                start: int = 1, num_buckets: int | None = None) -> DataFrame:
+    """Number rows ``start``, ``start + 1``, ... within each group in (order) order.
+
+    Each task numbers the runs of its buckets; the offset of a (group, bucket)
+    is the row count of the group's earlier buckets, taken from a table with
+    at most (groups + buckets) rows, which is broadcast. Meant for
+    low-cardinality groups such as lands. Ties in (group, order) are numbered
+    in an arbitrary order.
+    """
+    group_cols, order_cols = list(group_cols), list(order_cols)
+    spark = df.sparkSession
+    ship_package(spark)
+    n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = group_cols + order_cols
+    bucketed = range_buckets(df, sort_cols, n)
+    ordered = bucketed.repartition(n, "_bucket").sortWithinPartitions("_bucket", *sort_cols)
+    schema = T.StructType(list(bucketed.schema.fields) + [T.StructField("_local", T.LongType(), False)])
+    local = ordered.mapInArrow(_run_counter(group_cols), schema)
+    counts = bucketed.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
+    w = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*[F.col(g).alias("_o_" + g) for g in group_cols], F.col("_bucket").alias("_o_bucket"),
+                            F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_off"))
+    cond = F.col("_bucket") == F.col("_o_bucket")
+    for g in group_cols:
+        cond = cond & F.col(g).eqNullSafe(F.col("_o_" + g))
+    joined = local.join(F.broadcast(offsets), cond, "inner")
+    return joined.select(*df.columns, (F.col("_off") + F.col("_local") + (start - 1)).alias(name))
