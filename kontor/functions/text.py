@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -126,7 +127,6 @@ _NFC_UDF = None
 def _nfc_fold_udf():
     global _NFC_UDF
     if _NFC_UDF is None:
-        import pandas as pd
 
         @F.pandas_udf("string")
         def _fold(s: pd.Series) -> pd.Series:
