@@ -3,12 +3,14 @@
 A window partitioned by a group key puts each group into one task. When one
 group holds a third of all rows (a whole land, the cash-sale customer) that
 task becomes the job. These operators instead cut the full sort key into
-ranges ("buckets"): bounds come from a bounded random sample, every row gets
-the number of its range from its own key, and rows are hash-partitioned by
-bucket and sorted inside partitions. Each task walks its sorted rows with
-Arrow; results are stitched across buckets through a table with one row per
-bucket (and group). Bucket numbers depend only on the data, so recomputing a
-stage can never disagree with another stage about where a row went.
+ranges ("buckets"): bounds come from a bounded random sample, and every row
+gets the number of its range from its own key. Windows then run per (group,
+bucket), so a hot group is spread over as many tasks as it has buckets, and
+results are stitched across buckets through a table with one row per bucket
+(and group). Bucket numbers depend only on the data, so recomputing a stage
+can never disagree with another stage about where a row went. Everything
+stays in the JVM: ``lag`` and ``row_number`` inside buckets, aggregates and a
+small broadcast join for the stitching.
 """
 
 from __future__ import annotations
@@ -17,9 +19,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from kontor.session import ship_package
 
 SAMPLE_PER_BUCKET = 64
 
@@ -53,44 +52,6 @@ def _sort_key(row):
     return tuple((v is not None, v) for v in row)
 
 
-def _null_safe_equal(pc, a, b):
-    both_null = pc.and_(pc.is_null(a), pc.is_null(b))
-    return pc.or_(both_null, pc.fill_null(pc.equal(a, b), False))
-
-
-def _neighbour_walker(group_cols, carry_cols, prefix):
-    def walk(batches):
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        last = None
-        keys = ["_bucket"] + list(group_cols)
-        for rb in batches:
-            n = rb.num_rows
-            if n == 0:
-                continue
-            same = None
-            for g in keys:
-                arr = rb.column(g)
-                head = pa.array([last[g] if last else None], type=arr.type)
-                prev = pa.concat_arrays([head, arr.slice(0, n - 1)])
-                eq = _null_safe_equal(pc, arr, prev)
-                same = eq if same is None else pc.and_(same, eq)
-            if last is None:
-                same = pa.concat_arrays([pa.array([False]), same.slice(1)])
-            arrays, names = list(rb.columns), list(rb.schema.names)
-            for c in carry_cols:
-                arr = rb.column(c)
-                head = pa.array([last[c] if last else None], type=arr.type)
-                prev = pa.concat_arrays([head, arr.slice(0, n - 1)])
-                arrays.append(pc.if_else(same, prev, pa.nulls(n, type=arr.type)))
-                names.append(prefix + c)
-            last = {c: rb.column(c)[n - 1].as_py() for c in set(keys) | set(carry_cols)}
-            yield pa.RecordBatch.from_arrays(arrays, names=names)
-
-    return walk
-
-
 def with_previous(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
                   carry_cols: Sequence[str], prefix: str = "prev_", num_buckets: int | None = None) -> DataFrame:
     """Add ``prefix + c`` for each carry column: its value on the previous row of
@@ -98,22 +59,19 @@ def with_previous(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence
     row. Rows should be unique in (group, order) for a deterministic result."""
     group_cols, order_cols, carry_cols = list(group_cols), list(order_cols), list(carry_cols)
     spark = df.sparkSession
-    ship_package(spark)
     n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = group_cols + order_cols
     bucketed = range_buckets(df, sort_cols, n)
-    ordered = bucketed.repartition(n, "_bucket").sortWithinPartitions("_bucket", *sort_cols)
-    schema = T.StructType(list(bucketed.schema.fields)
-                          + [T.StructField(prefix + c, df.schema[c].dataType, True) for c in carry_cols])
-    walked = ordered.mapInArrow(_neighbour_walker(group_cols, carry_cols, prefix), schema)
+    inside = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols)
+    walked = bucketed.withColumns({prefix + c: F.lag(c).over(inside) for c in carry_cols})
 
     # Last row of every non-empty bucket, and for each bucket the tail of the
     # preceding non-empty one; at most one row per bucket.
     tail_cols = list(dict.fromkeys(sort_cols + carry_cols))
-    tails = bucketed.groupBy("_bucket").agg(F.max(F.struct(*[F.col(c) for c in tail_cols])).alias("_tail"))
-    heads = bucketed.groupBy("_bucket").agg(F.min(F.struct(*[F.col(c) for c in sort_cols])).alias("_head"))
-    prev_tail = tails.select("_bucket", F.lag("_tail").over(Window.orderBy("_bucket")).alias("_prev_tail"))
-    starts = heads.join(prev_tail, "_bucket")
+    ends = bucketed.groupBy("_bucket").agg(
+        F.max(F.struct(*[F.col(c) for c in tail_cols])).alias("_tail"),
+        F.min(F.struct(*[F.col(c) for c in sort_cols])).alias("_head"))
+    starts = ends.select("_bucket", "_head", F.lag("_tail").over(Window.orderBy("_bucket")).alias("_prev_tail"))
 
     joined = walked.join(F.broadcast(starts), "_bucket", "left")
     is_head = F.lit(True)
@@ -128,34 +86,11 @@ def with_previous(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence
     return joined.withColumns(fixed).select(*df.columns, *[prefix + c for c in carry_cols])
 
 
-def _run_counter(group_cols):
-    def count(batches):
-        import pyarrow as pa
-
-        keys = ["_bucket"] + list(group_cols)
-        last_key, idx = None, 0
-        for rb in batches:
-            n = rb.num_rows
-            if n == 0:
-                continue
-            cols = [rb.column(g).to_pylist() for g in keys]
-            local = []
-            for i in range(n):
-                key = tuple(c[i] for c in cols)
-                idx = idx + 1 if key == last_key else 1
-                last_key = key
-                local.append(idx)
-            yield pa.RecordBatch.from_arrays(list(rb.columns) + [pa.array(local, type=pa.int64())],
-                                             names=list(rb.schema.names) + ["_local"])
-
-    return count
-
-
 def number_rows(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], name: str = "row_no",
                 start: int = 1, num_buckets: int | None = None) -> DataFrame:
     """Number rows ``start``, ``start + 1``, ... within each group in (order) order.
 
-    Each task numbers the runs of its buckets; the offset of a (group, bucket)
+    Rows are numbered inside each (group, bucket); the offset of a (group, bucket)
     is the row count of the group's earlier buckets, taken from a table with
     at most (groups + buckets) rows, which is broadcast. Meant for
     low-cardinality groups such as lands. Ties in (group, order) are numbered
@@ -163,14 +98,14 @@ def number_rows(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[s
     """
     group_cols, order_cols = list(group_cols), list(order_cols)
     spark = df.sparkSession
-    ship_package(spark)
     n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = group_cols + order_cols
     bucketed = range_buckets(df, sort_cols, n)
-    ordered = bucketed.repartition(n, "_bucket").sortWithinPartitions("_bucket", *sort_cols)
-    schema = T.StructType(list(bucketed.schema.fields) + [T.StructField("_local", T.LongType(), False)])
-    local = ordered.mapInArrow(_run_counter(group_cols), schema)
-    counts = bucketed.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
+    local = bucketed.withColumn("_local", F.row_number().over(
+        Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols)))
+    # Counted from the numbered rows, which are already partitioned by
+    # (group, bucket): no further shuffle of the data.
+    counts = local.groupBy(*group_cols, "_bucket").agg(F.max("_local").alias("_cnt"))
     w = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*[F.col(g).alias("_o_" + g) for g in group_cols], F.col("_bucket").alias("_o_bucket"),
                             F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_off"))
