@@ -7,7 +7,7 @@ coefficients.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -56,8 +56,10 @@ def _group_pipeline() -> Pipeline:
 
 
 def _predict_groups(model, df: DataFrame) -> DataFrame:
+    """Score with the fitted features and classifier; the label indexer is
+    left out, so rows without a (known) group are scored, not skipped."""
     labels = model.stages[0].labelsArray[0]
-    scored = model.transform(df)
+    scored = PipelineModel(model.stages[1:]).transform(df)
     scored = IndexToString(inputCol="prediction", outputCol="predicted_wg", labels=labels).transform(scored)
     return scored.withColumn("confidence", F.array_max(vector_to_array("probability")))
 
