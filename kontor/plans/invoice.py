@@ -14,8 +14,9 @@ they can be inspected and reused:
     invoice_facts      the distinct, enriched fact rows
 
 Plan shape: the two article-keyed lookups are merged into one dimension so
-the fact side takes a single lookup join (broadcast while the dimension is
-under Spark's size threshold, a shuffle join beyond it). The lines then meet
+the fact side takes a single lookup join (broadcast while the dimension's
+row bound, taken from its inputs' row counts, is under the broadcast
+threshold; a shuffle join beyond it). The lines then meet
 the headers on (land, invoice number), and the final distinct reuses that
 join's hash partitioning instead of shuffling the facts a third time.
 
@@ -43,6 +44,7 @@ from kontor.functions.text import (
     year_prefix_filter,
 )
 from kontor.operators.dedup import first_per_key
+from kontor.operators.joins import broadcast_within, spread_if_narrow
 from kontor.sources.feeds import parse_feed_lines
 from kontor.sources.tables import read_table
 from kontor.sources.workbook import FIRST_SHEET, read_first_sheet
@@ -165,7 +167,20 @@ def join_headers_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _product_dimension(feed_lines: DataFrame, articles: DataFrame, product_groups: DataFrame,
                        legacy: bool) -> DataFrame:
-    """Thumbnails and product groups merged into one article-keyed dimension."""
+    """Thumbnails and product groups merged into one article-keyed dimension.
+
+    Both inputs hold one row per article, so the merge is a union grouped by
+    article: its size estimate stays the sum of the inputs, which lets the
+    planner broadcast the dimension exactly while it is under the broadcast
+    threshold (an outer join would be estimated as the product). In legacy
+    mode padded twins of an article must fan out, so the outer join stays.
+    """
+    if not legacy:
+        none = F.lit(None).cast("string")
+        thumbs = thumbnail_dim(feed_lines).select("ART_NR", "Thumbnail", none.alias("WG"), none.alias("WG_NAME"))
+        arts = article_dim(articles, product_groups).select("ART_NR", none.alias("Thumbnail"), "WG", "WG_NAME")
+        return thumbs.unionByName(arts).groupBy("ART_NR").agg(
+            *[F.max(c).alias(c) for c in ("Thumbnail", "WG", "WG_NAME")])
     thumbs = thumbnail_dim(feed_lines, legacy).withColumnRenamed("ART_NR", "_t_art")
     arts = article_dim(articles, product_groups, legacy).withColumnRenamed("ART_NR", "_a_art")
     cond = thumbs["_t_art"].eqNullSafe(arts["_a_art"]) if legacy else thumbs["_t_art"] == arts["_a_art"]
@@ -173,11 +188,32 @@ def _product_dimension(feed_lines: DataFrame, articles: DataFrame, product_group
     return merged.select(F.coalesce("_t_art", "_a_art").alias("ART_NR"), "Thumbnail", "WG", "WG_NAME")
 
 
+def _dimension_byte_bound(feed_lines: DataFrame, articles: DataFrame, product_groups: DataFrame) -> int:
+    """A proven upper bound on the merged dimension's bytes.
+
+    Every dimension row comes from a feed line (article and thumbnail are
+    cut from it) or an article row (article number and code, plus one group
+    name). Three small aggregations over the dimension inputs, never the
+    facts.
+    """
+    from kontor.operators.joins import ROW_OVERHEAD_BYTES
+
+    n = F.count(F.lit(1))
+    feeds = feed_lines.agg(F.coalesce(F.sum(F.octet_length("line")), F.lit(0)), n).first()
+    arts = articles.agg(F.coalesce(F.sum(F.coalesce(F.octet_length("NUMMER"), F.lit(0))
+                                         + F.coalesce(F.octet_length("WARENGR"), F.lit(0))), F.lit(0)), n).first()
+    name = product_groups.agg(F.coalesce(F.max(F.octet_length("WG_NAME")), F.lit(0))).first()[0]
+    return int(feeds[0] + arts[0] + arts[1] * name + (feeds[1] + arts[1]) * ROW_OVERHEAD_BYTES)
+
+
 def build_invoice_facts(headers: DataFrame, lines: DataFrame, articles: DataFrame, product_groups: DataFrame,
                         feed_lines: DataFrame, cutoff: str = CUTOFF, legacy: bool = False) -> DataFrame:
     """The distinct enriched invoice lines of all lands (26 columns)."""
     key = _key(legacy)
     dim = _product_dimension(feed_lines, articles, product_groups, legacy)
+    if not legacy:
+        dim = broadcast_within(dim, _dimension_byte_bound(feed_lines, articles, product_groups))
+        lines = spread_if_narrow(lines)
     enriched = _lookup(clean_lines(lines, legacy), dim, legacy)
     if legacy:
         enriched = enriched.withColumn("Thumbnail", F.coalesce(F.col("Thumbnail"), F.lit("nan")))
