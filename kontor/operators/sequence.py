@@ -15,6 +15,7 @@ small broadcast join for the stitching.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -45,7 +46,23 @@ def range_buckets(df: DataFrame, sort_cols: Sequence[str], buckets: int, seed: i
     schema = df.select(key.alias("_k")).schema["_k"].dataType
     literal = F.array(*[F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(b, schema.fields)])
                         for b in bounds])
-    return df.withColumn("_bucket", F.size(F.filter(literal, lambda b: b <= key)).cast("int"))
+    return df.withColumn("_bucket", _upper_bound(literal, len(bounds), key))
+
+
+def _upper_bound(bounds: F.Column, n: int, key: F.Column) -> F.Column:
+    """Number of sorted ``bounds`` that are <= ``key``, by binary search:
+    ceil(log2(n + 1)) probes per row instead of n comparisons."""
+    steps = max(1, math.ceil(math.log2(n + 1)))
+    start = F.struct(F.lit(0).alias("lo"), F.lit(n).alias("hi"))
+
+    def probe(acc, _step):
+        lo, hi = acc["lo"], acc["hi"]
+        mid = F.floor((lo + hi) / 2).cast("int")
+        right = (lo < hi) & (F.element_at(bounds, F.least(mid + 1, F.lit(n))) <= key)
+        left = (lo < hi) & ~right
+        return F.struct(F.when(right, mid + 1).otherwise(lo).alias("lo"), F.when(left, mid).otherwise(hi).alias("hi"))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, probe, lambda acc: acc["lo"]).cast("int")
 
 
 def _sort_key(row):
