@@ -17,6 +17,7 @@ Two writers are provided:
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -42,78 +43,140 @@ def header_line(columns: Sequence[str]) -> str:
     return ";".join(columns)
 
 
-def _writer(out_dir: str, group_col: str, suffix: str):
+def _part_writer(staging: str, group_col: str):
+    """Writes each (bucket, group) run of sorted lines to its own part file."""
+
     def write(batches):
         import os
-        import uuid
 
         import pyarrow as pa
         from pyspark import TaskContext
 
         attempt = TaskContext.get().taskAttemptId()
-        state = {}
+        results = []
+        current = None  # [bucket, group, handle, tmp, final, lines, bytes, error]
 
-        def close(group):
-            handle, tmp, lines, nbytes, error = state.pop(group)
+        def close(entry):
+            bucket, group, handle, tmp, final, lines, nbytes, error = entry
             handle.close()
-            final = os.path.join(out_dir, f"{group}{suffix}")
             if error is None:
                 os.replace(tmp, final)
-                return (group, "written", lines, nbytes, None)
-            os.remove(tmp)
-            return (group, "failed", None, None, error)
+            else:
+                os.remove(tmp)
+            results.append((group, bucket, lines, nbytes, error))
 
-        results = []
         for rb in batches:
+            buckets = rb.column("_bucket").to_pylist()
             groups = rb.column(group_col).to_pylist()
             texts = rb.column("text").to_pylist()
-            for g, text in zip(groups, texts):
-                if g not in state:
-                    for other in list(state):
-                        results.append(close(other))
-                    tmp = os.path.join(out_dir, f".{g}{suffix}.{attempt}.{uuid.uuid4().hex[:8]}.tmp")
-                    state[g] = [open(tmp, "wb"), tmp, 0, 0, None]
-                entry = state[g]
-                if entry[4] is not None:
+            for bucket, group, text in zip(buckets, groups, texts):
+                if current is None or current[0] != bucket or current[1] != group:
+                    if current is not None:
+                        close(current)
+                    folder = os.path.join(staging, str(group))
+                    os.makedirs(folder, exist_ok=True)
+                    final = os.path.join(folder, f"part-{bucket:06d}")
+                    tmp = f"{final}.{attempt}.tmp"
+                    current = [bucket, group, open(tmp, "wb"), tmp, final, 0, 0, None]
+                if current[7] is not None:
                     continue
                 try:
                     data = (text + "\r\n").encode("cp850")
                 except UnicodeEncodeError as exc:
-                    entry[4] = f"character not in code page 850: {text[exc.start:exc.end]!r}"
+                    current[7] = f"character not in code page 850: {text[exc.start:exc.end]!r}"
                     continue
-                entry[0].write(data)
-                entry[2] += 1
-                entry[3] += len(data)
-        for other in list(state):
-            results.append(close(other))
+                current[2].write(data)
+                current[5] += 1
+                current[6] += len(data)
+        if current is not None:
+            close(current)
         if results:
             cols = list(zip(*results))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(cols[0], pa.string()), pa.array(cols[1], pa.string()), pa.array(cols[2], pa.int64()),
+                [pa.array(cols[0], pa.string()), pa.array(cols[1], pa.int32()), pa.array(cols[2], pa.int64()),
                  pa.array(cols[3], pa.int64()), pa.array(cols[4], pa.string())],
-                names=[group_col, "status", "lines", "bytes", "error"],
+                names=[group_col, "_bucket", "lines", "bytes", "error"],
             )
 
     return write
 
 
+def _assembler(staging: str, out_dir: str, group_col: str, suffix: str):
+    """Concatenates a group's parts in bucket order into its file, atomically."""
+
+    def assemble(batches):
+        import os
+        import shutil
+
+        import pyarrow as pa
+        from pyspark import TaskContext
+
+        attempt = TaskContext.get().taskAttemptId()
+        for rb in batches:
+            out = {group_col: [], "status": []}
+            for group, buckets in zip(rb.column(group_col).to_pylist(), rb.column("buckets").to_pylist()):
+                final = os.path.join(out_dir, f"{group}{suffix}")
+                tmp = os.path.join(out_dir, f".{group}{suffix}.{attempt}.tmp")
+                with open(tmp, "wb") as target:
+                    for bucket in sorted(buckets):
+                        with open(os.path.join(staging, str(group), f"part-{bucket:06d}"), "rb") as part:
+                            shutil.copyfileobj(part, target, 1 << 22)
+                os.replace(tmp, final)
+                out[group_col].append(group)
+                out["status"].append("written")
+            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([(group_col, pa.string()), ("status", pa.string())]))
+
+    return assemble
+
+
 def publish_per_group(lines: DataFrame, out_dir: str, group_col: str = "land", order_col: str = "line_no",
-                      suffix: str = ".csv") -> DataFrame:
+                      suffix: str = ".csv", num_buckets: int | None = None) -> DataFrame:
     """Write one CRLF-terminated code page 850 file per group value.
 
     ``lines`` holds (group_col, order_col, text). ``out_dir`` must be a folder
-    all executors can write (a shared mount). Returns, once evaluated, one
-    status row per group: written (with line and byte counts) or failed (with
-    the reason); only written groups replace their file.
+    all executors can write (a shared mount). The lines are cut into ranges
+    of (group, order) and every range is rendered and encoded by its own task
+    into a part file, so a group holding a third of all lines is spread over
+    many tasks. Each group's parts are then concatenated in order (a plain
+    byte copy, one task per group) and moved into place atomically. A group
+    with a character code page 850 lacks is reported as failed and its
+    previous file is kept. Returns one status row per group: written (with
+    line and byte counts) or failed (with the reason).
     """
-    ship_package(lines.sparkSession)
-    ordered = lines.repartition(group_col).sortWithinPartitions(group_col, order_col)
-    schema = T.StructType([
-        T.StructField(group_col, T.StringType()), T.StructField("status", T.StringType()),
-        T.StructField("lines", T.LongType()), T.StructField("bytes", T.LongType()),
-        T.StructField("error", T.StringType()),
-    ])
-    return ordered.select(group_col, order_col, "text").mapInArrow(_writer(out_dir, group_col, suffix), schema)
+    import shutil
+    import uuid
+
+    from kontor.operators.sequence import range_buckets
+
+    spark = lines.sparkSession
+    ship_package(spark)
+    n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    staging = f"{out_dir.rstrip('/')}/.parts-{uuid.uuid4().hex[:12]}"
+    os.makedirs(staging)
+    try:
+        bucketed = range_buckets(lines.select(group_col, order_col, "text"), [group_col, order_col], n)
+        ordered = bucketed.repartition(n, "_bucket").sortWithinPartitions("_bucket", group_col, order_col)
+        part_schema = T.StructType([
+            T.StructField(group_col, T.StringType()), T.StructField("_bucket", T.IntegerType()),
+            T.StructField("lines", T.LongType()), T.StructField("bytes", T.LongType()),
+            T.StructField("error", T.StringType()),
+        ])
+        parts = ordered.select("_bucket", group_col, "text").mapInArrow(_part_writer(staging, group_col), part_schema)
+        # One row per written part: bounded by groups x buckets.
+        per_group = parts.groupBy(group_col).agg(
+            F.collect_list("_bucket").alias("buckets"), F.sum("lines").alias("lines"),
+            F.sum("bytes").alias("bytes"), F.min("error").alias("error")).collect()
+        good = [(r[group_col], r["buckets"]) for r in per_group if r["error"] is None]
+        if good:
+            todo = spark.createDataFrame(good, f"{group_col} string, buckets array<int>")
+            todo.repartition(len(good), group_col).mapInArrow(
+                _assembler(staging, out_dir, group_col, suffix), f"{group_col} string, status string").collect()
+        rows = [(r[group_col], "written" if r["error"] is None else "failed",
+                 r["lines"] if r["error"] is None else None, r["bytes"] if r["error"] is None else None,
+                 r["error"]) for r in per_group]
+    finally:
+        shutil.rmtree(staging, ignore_errors=True)
+    return spark.createDataFrame(rows, f"{group_col} string, status string, lines bigint, bytes bigint, error string")
 
 
 def write_csv(df: DataFrame, path: str) -> None:
