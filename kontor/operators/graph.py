@@ -2,10 +2,14 @@
 
 Items are linked when they share a key. Labels start as the item ids and are
 propagated by two aggregations per round: every key takes the smallest label
-of its items, every item the smallest label of its keys. A key shared by a
-third of all items is just a large group in a map-side-combined ``min``; no
-pairs of items are ever formed. Lineage is cut with ``checkpoint()`` every few
-rounds (into the session's shared checkpoint folder).
+of its items, every item the smallest label of its keys. Each round then
+jumps every item to its label's label (a label is itself an item of the same
+component with a smaller id), which halves chain lengths, so long chains
+converge in a logarithmic number of rounds. Rounds continue until no label
+moves; there is no round cap. A key shared by a third of all items is just a
+large group in a map-side-combined ``min``; no pairs of items are ever
+formed. Lineage is cut with ``checkpoint()`` every few rounds (into the
+session's shared checkpoint folder).
 """
 
 from __future__ import annotations
@@ -16,7 +20,6 @@ from pyspark.sql import functions as F
 from kontor.session import checkpoint_root
 
 CHECKPOINT_EVERY = 3
-MAX_ROUNDS = 100
 
 
 def components(edges: DataFrame, item_col: str = "item", key_col: str = "key") -> DataFrame:
@@ -28,11 +31,17 @@ def components(edges: DataFrame, item_col: str = "item", key_col: str = "key") -
     e = edges.select(F.col(item_col).alias("item"), F.col(key_col).alias("key")).distinct()
     e = e.checkpoint()
     labels = e.select("item").distinct().withColumn("label", F.col("item"))
-    for round_no in range(1, MAX_ROUNDS + 1):
+    round_no = 0
+    while True:
+        round_no += 1
         key_label = e.join(labels, "item").groupBy("key").agg(F.min("label").alias("klabel"))
         proposed = e.join(key_label, "key").groupBy("item").agg(F.min("klabel").alias("new"))
-        updated = labels.join(proposed, "item").select(
-            "item", F.least("label", "new").alias("label"), (F.col("new") < F.col("label")).alias("_moved"))
+        stepped = labels.join(proposed, "item").select(
+            "item", "label", F.least("label", "new").alias("_step"))
+        jumps = stepped.select(F.col("item").alias("_step"), F.col("_step").alias("_via"))
+        updated = stepped.join(jumps, "_step", "left").select(
+            "item", F.least("_step", F.coalesce("_via", "_step")).alias("_new"), "label")
+        updated = updated.select("item", F.col("_new").alias("label"), (F.col("_new") < F.col("label")).alias("_moved"))
         if round_no % CHECKPOINT_EVERY == 0:
             updated = updated.checkpoint()
         else:
