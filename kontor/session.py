@@ -27,6 +27,29 @@ RECOMMENDED_CONF = {
 }
 
 
+# Target bytes per task for scans and shuffles on a cluster: large enough to
+# amortise task overhead, small enough to sort and aggregate without heavy
+# spilling on a typical executor core.
+TARGET_PARTITION_BYTES = 256 << 20
+
+
+def cluster_conf(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Settings for a cluster run over ``input_bytes`` of stored data.
+
+    The initial shuffle partition count is sized so that a shuffle of the
+    whole input lands near ``target_bytes`` per partition; adaptive execution
+    then coalesces small partitions and splits skewed ones at run time.
+    """
+    partitions = max(200, -(-input_bytes * 3 // target_bytes))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_bytes),
+    }
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "kontor") -> SparkSession:
     """A local session with the recommended settings (for tests and small runs)."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
