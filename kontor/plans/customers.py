@@ -22,6 +22,7 @@ from kontor.operators.changes import (
     upsert_latest,
 )
 from kontor.operators.dedup import first_per_key
+from kontor.sources.stored import lands_of, replace_partitions, write_version
 from kontor.sources.tables import read_table
 
 KEYS = ["land", "NUMMER"]
@@ -170,6 +171,12 @@ def apply_customer_changes(spark: SparkSession, data_dir: str, base_day: str = B
     return apply_changes(extract_of(ext, base_day), read_table(spark, data_dir, "change_records"))
 
 
+def publish_customer_table(base: DataFrame, changes: DataFrame, table_dir: str) -> int:
+    """Write the applied customer master as the next version of the customer
+    table; readers see it only once complete, never partly."""
+    return write_version(apply_changes(base, changes), table_dir, by="land")
+
+
 def late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes that arrived after a newer change of the same customer had arrived."""
     clean = dedup_changes(read_table(spark, data_dir, "change_records"))
@@ -195,6 +202,22 @@ def mirror_customer_lands_keep(spark: SparkSession, data_dir: str,
     return mirror_keep(src, rep, KEYS, "land", scope).select(*EXTRACT_COLUMNS)
 
 
+def mirror_lands_to(source: DataFrame, replica: DataFrame, replica_path: str, scope: Sequence[str]) -> list:
+    """Make the stored replica equal the source inside ``scope``.
+
+    The lands are compared first (exact per-land multiset reconciliation);
+    only lands whose content differs are rewritten, and a land the source no
+    longer has is emptied. Lands outside the scope are not touched. Returns
+    the rewritten lands.
+    """
+    inside = F.col("land").isin(list(scope))
+    status = reconcile(source.where(inside), replica.where(inside), "land", ROW)
+    differing = lands_of(status.where(F.col("status") != "equal"))
+    if differing:
+        replace_partitions(source.where(F.col("land").isin(differing)), replica_path, "land", clear=differing)
+    return differing
+
+
 def reconcile_customer_lands(spark: SparkSession, data_dir: str, source_day: str = RECONCILE_SOURCE,
                              replica_day: str = RECONCILE_REPLICA) -> DataFrame:
     """Per land: equal, different, missing or extra, with row counts."""
@@ -208,6 +231,12 @@ def reload_lands(stored: DataFrame, fresh: DataFrame, lands: Sequence[str]) -> D
     return stored.where(~listed | F.col("land").isNull()).unionByName(fresh.where(listed))
 
 
+def reload_lands_to(fresh: DataFrame, stored_path: str, lands: Sequence[str]) -> None:
+    """Overwrite only the listed land partitions of the stored table with the
+    fresh rows; a listed land without fresh rows is emptied."""
+    replace_partitions(fresh.where(F.col("land").isin(list(lands))), stored_path, "land", clear=list(lands))
+
+
 def reload_land_partitions(spark: SparkSession, data_dir: str, lands: Sequence[str] = RELOAD_LANDS) -> DataFrame:
     """The 2024-12-30 table with lands F02 and F04 reloaded from 2024-12-31."""
     ext = read_table(spark, data_dir, "customer_extracts").select(*EXTRACT_COLUMNS)
