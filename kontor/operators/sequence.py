@@ -120,9 +120,9 @@ def number_rows(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[s
     bucketed = range_buckets(df, sort_cols, n)
     local = bucketed.withColumn("_local", F.row_number().over(
         Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols)))
-    # Counted from the numbered rows, which are already partitioned by
-    # (group, bucket): no further shuffle of the data.
-    counts = local.groupBy(*group_cols, "_bucket").agg(F.max("_local").alias("_cnt"))
+    # Counted map-side from the bucketed rows: only one row per (task, group,
+    # bucket) is shuffled, and the numbered rows are not sorted a second time.
+    counts = bucketed.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     w = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*[F.col(g).alias("_o_" + g) for g in group_cols], F.col("_bucket").alias("_o_bucket"),
                             F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_off"))

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from kontor.operators.sequence import number_rows
 from kontor.plans.invoice import FACT_COLUMNS, INVOICE_CTES_SQL, invoice_facts
-from kontor.session import scratch_dir
+from kontor.session import materialize, scratch_dir
 from kontor.sources.csv850 import csv_line, header_line, publish_per_group, read_csv, write_csv
 from kontor.sources.tables import SCHEMAS, read_table
 
@@ -21,10 +21,12 @@ def export_lines(facts: DataFrame) -> DataFrame:
     Line 1 is the header; data lines are numbered 2.. in text order, which is
     deterministic and lets a land's numbering run on many tasks.
     """
-    lands = facts.select("land").distinct()
+    # The lines are rendered once and stored: the header, the bucket sample,
+    # the per-bucket counts and the numbering all scan them.
+    data = materialize(facts.select("land", csv_line(EXPORT_COLUMNS).alias("text")), "export-lines")
+    lands = data.select("land").distinct()
     header = lands.select("land", F.lit(1).cast("bigint").alias("line_no"),
                           F.lit(header_line(EXPORT_COLUMNS)).alias("text"))
-    data = facts.select("land", csv_line(EXPORT_COLUMNS).alias("text"))
     numbered = number_rows(data, ["land"], ["text"], name="line_no", start=2)
     return header.unionByName(numbered.select("land", "line_no", "text"))
 

@@ -15,6 +15,7 @@ from kontor.functions.text import drop_zero_suffix, strip_ws, valid_order_date
 from kontor.operators.dedup import first_per_key
 from kontor.operators.sequence import with_previous
 from kontor.plans.invoice import INVOICE_CTES_SQL, invoice_facts, prepare_headers
+from kontor.session import materialize
 from kontor.sources.tables import read_table
 
 MIN_SUPPORT = 5
@@ -144,7 +145,10 @@ def daily_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days between consecutive invoices of each customer (skew-safe ordering)."""
     facts = invoice_facts(spark, data_dir).where(F.col("NUMMER").isNotNull() & F.col("RECHNUNG").isNotNull())
-    invoices = facts.select("land", "NUMMER", "RECHNUNG", F.to_date("AUF_ANLAGE").alias("order_day")).distinct()
+    # Stored once: the ordering operator samples, summarises and walks it.
+    invoices = materialize(
+        facts.select("land", "NUMMER", "RECHNUNG", F.to_date("AUF_ANLAGE").alias("order_day")).distinct(),
+        "purchase-invoices")
     seq = with_previous(invoices, ["land", "NUMMER"], ["order_day", "RECHNUNG"], ["order_day"])
     return seq.select(
         "land", "NUMMER", "RECHNUNG", "order_day",
@@ -238,7 +242,7 @@ def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     numbers = headers.select(
         "land", F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint")).alias("num")
     ).where(F.col("num").isNotNull()).distinct()
-    seq = with_previous(numbers, ["land"], ["num"], ["num"])
+    seq = with_previous(materialize(numbers, "invoice-numbers"), ["land"], ["num"], ["num"])
     gaps = seq.where(F.col("num") - F.col("prev_num") > 1)
     return gaps.select(
         "land",

@@ -96,6 +96,19 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet into a fresh scratch folder and read it back.
+
+    For plans that pass over the same intermediate result several times (a
+    sample, per-bucket counts, the final pass): each pass then scans stored
+    columns instead of recomputing the upstream joins and shuffles, and the
+    lineage stops here, so a lost executor costs a re-read, not a rerun.
+    """
+    path = scratch_dir(df.sparkSession, purpose) + "/data"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
