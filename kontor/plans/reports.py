@@ -19,6 +19,8 @@ from kontor.session import materialize
 from kontor.sources.tables import read_table
 
 MIN_SUPPORT = 5
+# Articles of one basket paired by one task; larger baskets are split.
+PAIR_CHUNK = 512
 TOP_N = 10
 CUSTOMER_DAY = "2024-12-31"
 
@@ -157,24 +159,44 @@ def customer_purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def basket_article_pairs(spark: SparkSession, data_dir: str, min_support: int = MIN_SUPPORT) -> DataFrame:
-    """Article pairs found together in at least ``min_support`` baskets.
+def basket_pairs(items: DataFrame, min_support: int, chunk: int = PAIR_CHUNK) -> DataFrame:
+    """Unordered article pairs per basket, counted over baskets (``art_a < art_b``).
 
-    Pairs are only formed between articles that are themselves in at least
-    ``min_support`` baskets (a pair can never be more frequent than either of
-    its articles), which keeps the pair generation close to the output size.
+    ``items`` holds distinct (land, RECHNUNG, ART_NR). Only articles found in at
+    least ``min_support`` baskets take part, since a pair is never more frequent
+    than either of its articles. A basket with more than ``chunk`` of those
+    articles has its left side cut into slices by article hash and its right
+    side repeated once per slice, so a hot basket is paired by many tasks
+    instead of one; small baskets keep a single slice. Counts are combined
+    map-side before the shuffle on the pair.
     """
-    facts = invoice_facts(spark, data_dir).where(F.col("ART_NR").isNotNull() & F.col("RECHNUNG").isNotNull())
-    items = facts.select("land", "RECHNUNG", "ART_NR").distinct()
-    total = items.select("land", "RECHNUNG").distinct().agg(F.count(F.lit(1)).alias("_baskets"))
     frequent = items.groupBy("ART_NR").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_support)
     kept = items.join(frequent.select("ART_NR"), "ART_NR", "left_semi")
-    a = kept.select("land", "RECHNUNG", F.col("ART_NR").alias("art_a"))
-    b = kept.select("land", "RECHNUNG", F.col("ART_NR").alias("art_b"))
-    pairs = a.join(b, ["land", "RECHNUNG"]).where(F.col("art_a") < F.col("art_b"))
-    counted = pairs.groupBy("art_a", "art_b").agg(F.count(F.lit(1)).alias("baskets")).where(
+    sizes = kept.groupBy("land", "RECHNUNG").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(chunk)).cast("int").alias("_slices"))
+    sliced = kept.join(sizes, ["land", "RECHNUNG"])
+    a = sliced.select(
+        "land", "RECHNUNG", F.col("ART_NR").alias("art_a"),
+        F.pmod(F.xxhash64("ART_NR"), F.col("_slices")).cast("int").alias("_slice"))
+    b = sliced.select(
+        "land", "RECHNUNG", F.col("ART_NR").alias("art_b"),
+        F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"))
+    pairs = a.join(b, ["land", "RECHNUNG", "_slice"]).where(F.col("art_a") < F.col("art_b"))
+    return pairs.groupBy("art_a", "art_b").agg(F.count(F.lit(1)).alias("baskets")).where(
         F.col("baskets") >= min_support
     )
+
+
+def basket_article_pairs(spark: SparkSession, data_dir: str, min_support: int = MIN_SUPPORT) -> DataFrame:
+    """Article pairs found together in at least ``min_support`` baskets, with support.
+
+    A basket is one invoice of one land; support is the pair's baskets over
+    all baskets.
+    """
+    facts = invoice_facts(spark, data_dir).where(F.col("ART_NR").isNotNull() & F.col("RECHNUNG").isNotNull())
+    items = facts.select("land", "RECHNUNG", "ART_NR").distinct()
+    total = items.select("land", "RECHNUNG").distinct().agg(F.count(F.lit(1)).alias("_baskets"))
+    counted = basket_pairs(items, min_support)
     return counted.select(
         "art_a", "art_b", "baskets", (F.col("baskets") / total.scalar()).alias("support")
     )
