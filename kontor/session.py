@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -116,22 +117,20 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``kontor`` importable on executors (once per SparkContext).
 
     Operators that run Python on executors (Arrow batch walkers, vectorised
-    UDFs, file writers) import this package there. The package is zipped into
-    the shared scratch folder and distributed with ``addPyFile``.
+    UDFs, file writers) import this package there. The archive is built in the
+    driver's own temporary folder; ``addPyFile`` then hands it to every
+    executor, so it works whatever file system the cluster shares.
     """
-    import zipfile
-
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = scratch_dir(spark, "pyfiles").removeprefix("file:")
-    archive = os.path.join(target, "kontor.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="kontor-pyfiles-"), "kontor.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(package_dir):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith((".py", ".sql")):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.join("kontor", os.path.relpath(full, package_dir)))
     sc.addPyFile(archive)
