@@ -1,0 +1,134 @@
+"""Quality of documents by ordinal regression on graded ratings.
+
+A cumulative-link model gives the chance that a document is rated above each
+grade: one weight vector over hashed features of the text is shared by all
+grades, and ordered thresholds tell them apart. The features describe how a
+text is written rather than what it says: short patterns of letters, digits,
+spaces and punctuation, and words that repeat their predecessor.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from operator import eq
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kontor.llm.labelled import labelled_sample
+from kontor.session import ship_package
+
+BUCKETS = 1024
+PATTERN = 3
+STEPS, RATE, DECAY = 300, 0.05, 1e-4
+
+
+def _classes() -> np.ndarray:
+    """Byte to class: letters by case, digits and non-ASCII bytes share one
+    class each; every other character is its own."""
+    kinds = np.arange(256, dtype=np.uint32)
+    kinds[ord("a") : ord("z") + 1] = ord("a")
+    kinds[ord("A") : ord("Z") + 1] = ord("A")
+    kinds[ord("0") : ord("9") + 1] = ord("0")
+    kinds[128:] = ord("a")
+    return kinds
+
+
+CLASSES = _classes()
+
+
+def features(text: str | None) -> np.ndarray:
+    """Square roots of the shares of hashed character patterns, and last the
+    share of words that repeat the word before."""
+    data = (text or "").encode("utf-8", "surrogatepass")
+    found = np.zeros(BUCKETS + 1, np.float32)
+    kinds = CLASSES[np.frombuffer(data, np.uint8)]
+    if len(kinds) >= PATTERN:
+        code = np.zeros(len(kinds) - PATTERN + 1, np.uint32)
+        for i in range(PATTERN):
+            code = code * np.uint32(257) + kinds[i : len(kinds) - PATTERN + 1 + i]
+        slot = (code * np.uint32(2654435761)) >> np.uint32(22)
+        found[:BUCKETS] = np.sqrt(np.bincount(slot, minlength=BUCKETS) / len(code))
+    words = data.split()
+    if len(words) > 1:
+        found[BUCKETS] = sum(map(eq, words, words[1:])) / (len(words) - 1)
+    return found
+
+
+def _above(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """Chance of a grade above each threshold, one column per threshold."""
+    return 1 / (1 + np.exp(np.clip(thresholds[None, :] - scores[:, None], -40, 40)))
+
+
+def fit(x: np.ndarray, grades: np.ndarray, n_grades: int) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and ordered thresholds of the cumulative-link model, by gradient
+    steps with momentum and per-weight scaling on the mean log loss."""
+    k = n_grades - 1
+    share = np.clip([(grades > g).mean() for g in range(k)], 1e-3, 1 - 1e-3)
+    first = np.maximum.accumulate(-np.log(share / (1 - share)) + 1e-3 * np.arange(k))
+    # Thresholds are the first one plus exponentials, so they cannot cross.
+    p = np.concatenate((np.zeros(x.shape[1]), first[:1], np.log(np.maximum(np.diff(first), 1e-3))))
+    m, v = np.zeros_like(p), np.zeros_like(p)
+    y = grades[:, None] > np.arange(k)[None, :]
+    for step in range(1, STEPS + 1):
+        w, gaps = p[: -k], np.exp(p[len(p) - k + 1 :])
+        thresholds = p[len(p) - k] + np.concatenate(([0], np.cumsum(gaps)))
+        wrong = _above(x @ w, thresholds) - y
+        by_threshold = -wrong.mean(axis=0)
+        later = np.cumsum(by_threshold[::-1])[::-1]
+        grad = np.concatenate((x.T @ wrong.sum(axis=1) / len(x) + DECAY * w, later[:1], later[1:] * gaps))
+        m, v = 0.9 * m + 0.1 * grad, 0.99 * v + 0.01 * grad**2
+        p -= RATE * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
+    return p[: -k], p[len(p) - k] + np.concatenate(([0], np.cumsum(np.exp(p[len(p) - k + 1 :]))))
+
+
+def rate(docs: DataFrame, ratings: DataFrame, n_grades: int = 3, accept_from: int = 1, least_chance: float = 0.5,
+         most_rows: int = 10_000) -> DataFrame:
+    """doc_id, expected_grade, tail_chance and accepted for every row of ``docs``.
+
+    ``ratings`` holds doc_id and grade (0 to n_grades - 1; others and nulls are
+    left out); at most ``most_rows`` of them are used. ``tail_chance`` is the
+    chance of at least ``accept_from``, and a document is accepted if it reaches
+    ``least_chance``. Null and empty texts are scored like any other, by the
+    thresholds alone. Without usable ratings every document is accepted, with a
+    null grade and chance.
+    """
+    ship_package(docs.sparkSession)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            x = [features(t.as_py()).tobytes() for t in b["text"]]
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()), b["grade"].cast(pa.int32())], ["x", "grade"])
+
+    usable = ratings.where(F.col("grade").between(0, n_grades - 1)).select("doc_id", "grade")
+    sample = labelled_sample(docs, usable, most_rows).mapInArrow(describe, "x binary, grade int").toArrow()
+    if not len(sample):
+        return docs.select("doc_id", F.lit(None).cast("double").alias("expected_grade"),
+                           F.lit(None).cast("double").alias("tail_chance"), F.lit(True).alias("accepted"))
+    x = np.frombuffer(b"".join(sample["x"].to_pylist()), np.float32).reshape(len(sample), -1).astype(np.float64)
+    weights, thresholds = fit(x, sample["grade"].to_numpy(), n_grades)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            scores = np.fromiter((features(t.as_py()) @ weights for t in b["text"]), np.float64, b.num_rows)
+            above = _above(scores, thresholds)
+            yield pa.RecordBatch.from_arrays(
+                [b["doc_id"].cast(pa.int64()), pa.array(above.sum(axis=1)), pa.array(above[:, accept_from - 1])],
+                ["doc_id", "expected_grade", "tail_chance"])
+
+    return (docs.select("doc_id", "text").mapInArrow(score, "doc_id long, expected_grade double, tail_chance double")
+            .withColumn("accepted", F.col("tail_chance") >= least_chance))
+
+
+def graded(labels: DataFrame) -> DataFrame:
+    """Labels as ratings: 0 poor, 1 well written but toxic, 2 well written."""
+    grade = F.when(F.col("quality") == 0, 0).when(F.coalesce("toxic", F.lit(0)) == 1, 1).when(F.col("quality") == 1, 2)
+    return labels.select("doc_id", grade.alias("grade"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected grade and acceptance of all documents."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return rate(spark.read.parquet(f"{data_dir}/documents.parquet"), graded(labels))
