@@ -213,9 +213,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 4096) -> Da
             .sortWithinPartitions(F.asc_nulls_last("doc_id")).mapInArrow(run, SCHEMA))
 
 
-def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents in sequences of 4096 tokens; the vocabulary file
-    ``word_bpe_49k.json`` is looked up in ``tokenizer_dir`` (default: the folder
-    in TOKENIZER_DIR)."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), path)
+def default_vocabulary() -> str:
+    """The file ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in sequences of 4096 tokens."""
+    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), default_vocabulary())
