@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.llm import content_sort, decontaminate, packing, quality, simhash
+from kontor.llm import content_sort, decontaminate, packing, ratings, simhash
 from kontor.session import scratch_dir
 
 
@@ -22,8 +22,8 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality model, fitted on the labelled ones, accepts."""
-    ratings = quality.graded(spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return _without(docs, quality.rate(docs, ratings).where(~F.col("accepted")))
+    grades = ratings.graded(spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return _without(docs, ratings.rate(docs, grades).where(~F.col("accepted")))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

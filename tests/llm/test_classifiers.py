@@ -2,7 +2,7 @@
 
 import zlib
 
-from kontor.llm.quality import rate
+from kontor.llm.ratings import rate
 from kontor.llm.toxicity import score_toxicity
 from tests.llm.helpers import documents, odd_documents, prose
 
