@@ -4,10 +4,11 @@ Texts are equal when they are identical after each run of white space is
 replaced by one space. Spark samples splitters and range-partitions the
 normalised texts, sorts every range externally, and a window walks the sorted
 rows: neighbours whose full texts are equal form a group whose smallest
-``doc_id`` stays. Only built-in functions are used.
+``doc_id`` stays. Only built-in functions are used. Ranges are cut by the
+beginnings of texts, so the sampled splitters that the driver sees are short.
 
 Texts that fill a large part of the table would all fall into one range, so
-the few most frequent texts are dealt over slices first. A sliced text gives
+the few most frequent beginnings are dealt over slices first. A sliced text gives
 one group per slice, and these meet again by the digest of the text, as short
 rows.
 """
@@ -24,7 +25,7 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 # (each then holds more than 1/MOST_HOT of the table) are dealt over slices.
 HOT_ROWS = 1000
 MOST_HOT = 256
-HINT_CHARS = 200
+HEAD_CHARS = 200
 
 
 def normalised(text: F.Column) -> F.Column:
@@ -39,9 +40,9 @@ def content_groups(docs: DataFrame, slices: int = 64) -> DataFrame:
     the smallest ``doc_id`` are all marked kept. An empty table gives no rows.
     """
     checkpoint_root(docs.sparkSession)
-    # The start of a text is only a hint for which rows to deal over slices;
-    # what is equal is decided on whole texts.
-    hint = F.xxhash64(normalised(F.substring("text", 1, HINT_CHARS)))
+    # The beginning of a text only tells where its row goes; what is equal is
+    # decided on whole texts.
+    hint = F.xxhash64(normalised(F.substring("text", 1, HEAD_CHARS)))
     frequent = (docs.groupBy(hint.alias("hint")).count().where(F.col("count") >= HOT_ROWS)
                 .orderBy(F.desc("count"), "hint").limit(MOST_HOT).collect())
     hot = [r["hint"] for r in frequent]
@@ -49,8 +50,9 @@ def content_groups(docs: DataFrame, slices: int = 64) -> DataFrame:
     rows = docs.select(
         "doc_id", normalised(F.col("text")).alias("content"),
         F.when(hint.isin(hot), piece).otherwise(0).cast("int").alias("slice"))
-    in_order = Window.partitionBy("content", "slice").orderBy(F.asc_nulls_last("doc_id"))
-    walked = (rows.repartitionByRange("content", "slice")
+    rows = rows.withColumn("head", F.substring("content", 1, HEAD_CHARS))
+    in_order = Window.partitionBy("head", "slice", "content").orderBy(F.asc_nulls_last("doc_id"))
+    walked = (rows.repartitionByRange("head", "slice")
               .select("doc_id", F.first("doc_id").over(in_order).alias("smallest"),
                       F.sha2("content", 256).alias("text_sha256"))
               .checkpoint())
