@@ -8,8 +8,8 @@ component with a smaller id), which halves chain lengths, so long chains
 converge in a logarithmic number of rounds. Rounds continue until no label
 moves; there is no round cap. A key shared by a third of all items is just a
 large group in a map-side-combined ``min``; no pairs of items are ever
-formed. Lineage is cut with ``checkpoint()`` every few rounds (into the
-session's shared checkpoint folder).
+formed. Every round is stored with ``checkpoint()`` in the session's shared
+checkpoint folder, so plans stay small and a lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 from kontor.session import checkpoint_root
 
-CHECKPOINT_EVERY = 3
-
 
 def components(edges: DataFrame, item_col: str = "item", key_col: str = "key") -> DataFrame:
     """(item, component) where component is the smallest item id of its component.
@@ -31,9 +29,7 @@ def components(edges: DataFrame, item_col: str = "item", key_col: str = "key") -
     e = edges.select(F.col(item_col).alias("item"), F.col(key_col).alias("key")).distinct()
     e = e.checkpoint()
     labels = e.select("item").distinct().withColumn("label", F.col("item"))
-    round_no = 0
     while True:
-        round_no += 1
         key_label = e.join(labels, "item").groupBy("key").agg(F.min("label").alias("klabel"))
         proposed = e.join(key_label, "key").groupBy("item").agg(F.min("klabel").alias("new"))
         stepped = labels.join(proposed, "item").select(
@@ -42,10 +38,7 @@ def components(edges: DataFrame, item_col: str = "item", key_col: str = "key") -
         updated = stepped.join(jumps, "_step", "left").select(
             "item", F.least("_step", F.coalesce("_via", "_step")).alias("_new"), "label")
         updated = updated.select("item", F.col("_new").alias("label"), (F.col("_new") < F.col("label")).alias("_moved"))
-        if round_no % CHECKPOINT_EVERY == 0:
-            updated = updated.checkpoint()
-        else:
-            updated = updated.cache()
+        updated = updated.checkpoint()
         moved = updated.where("_moved").limit(1).count()
         labels = updated.select("item", "label")
         if moved == 0:
