@@ -75,10 +75,10 @@ def fit(x: np.ndarray, grades: np.ndarray, n_grades: int) -> tuple[np.ndarray, n
     for step in range(1, STEPS + 1):
         w, gaps = p[: -k], np.exp(p[len(p) - k + 1 :])
         thresholds = p[len(p) - k] + np.concatenate(([0], np.cumsum(gaps)))
-        wrong = _above(x @ w, thresholds) - y
+        wrong = _above(x @ w.astype(x.dtype), thresholds) - y
         by_threshold = -wrong.mean(axis=0)
         later = np.cumsum(by_threshold[::-1])[::-1]
-        grad = np.concatenate((x.T @ wrong.sum(axis=1) / len(x) + DECAY * w, later[:1], later[1:] * gaps))
+        grad = np.concatenate((x.T @ wrong.sum(axis=1).astype(x.dtype) / len(x) + DECAY * w, later[:1], later[1:] * gaps))
         m, v = 0.9 * m + 0.1 * grad, 0.99 * v + 0.01 * grad**2
         p -= RATE * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
     return p[: -k], p[len(p) - k] + np.concatenate(([0], np.cumsum(np.exp(p[len(p) - k + 1 :]))))
@@ -107,7 +107,7 @@ def rate(docs: DataFrame, ratings: DataFrame, n_grades: int = 3, accept_from: in
     if not len(sample):
         return docs.select("doc_id", F.lit(None).cast("double").alias("expected_grade"),
                            F.lit(None).cast("double").alias("tail_chance"), F.lit(True).alias("accepted"))
-    x = np.frombuffer(b"".join(sample["x"].to_pylist()), np.float32).reshape(len(sample), -1).astype(np.float64)
+    x = np.frombuffer(b"".join(sample["x"].to_pylist()), np.float32).reshape(len(sample), -1)
     weights, thresholds = fit(x, sample["grade"].to_numpy(), n_grades)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
