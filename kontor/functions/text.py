@@ -43,7 +43,7 @@ def drop_zero_suffix(c: Column) -> Column:
 def zero_pad(c: Column, width: int) -> Column:
     """Left-pad with zeros to ``width``, after a leading minus; never truncate."""
     negative = c.startswith("-")
-    body = F.substring(c, 2, 1 << 30)
+    body = F.substr(c, F.lit(2))
     padded = F.when(negative, F.concat(F.lit("-"), F.lpad(body, width - 1, "0"))).otherwise(
         F.lpad(c, width, "0")
     )

@@ -38,18 +38,3 @@ def broadcast_within(side: DataFrame, byte_bound: int) -> DataFrame:
     if limit > 0 and byte_bound <= limit:
         return F.broadcast(side)
     return side
-
-
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A table stored as one or two large row groups is read by one or two
-    tasks, and a broadcast join keeps all later work in them. When that
-    happens the rows are dealt round-robin over the cores first; a scan of
-    a large table (many splits) is returned unchanged, so no shuffle is added
-    at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -44,7 +44,7 @@ from kontor.functions.text import (
     year_prefix_filter,
 )
 from kontor.operators.dedup import first_per_key
-from kontor.operators.joins import broadcast_within, spread_if_narrow
+from kontor.operators.joins import broadcast_within
 from kontor.sources.feeds import parse_feed_lines
 from kontor.sources.tables import read_table
 from kontor.sources.workbook import FIRST_SHEET, read_first_sheet
@@ -213,7 +213,6 @@ def build_invoice_facts(headers: DataFrame, lines: DataFrame, articles: DataFram
     dim = _product_dimension(feed_lines, articles, product_groups, legacy)
     if not legacy:
         dim = broadcast_within(dim, _dimension_byte_bound(feed_lines, articles, product_groups))
-        lines = spread_if_narrow(lines)
     enriched = _lookup(clean_lines(lines, legacy), dim, legacy)
     if legacy:
         enriched = enriched.withColumn("Thumbnail", F.coalesce(F.col("Thumbnail"), F.lit("nan")))

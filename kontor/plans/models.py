@@ -34,7 +34,7 @@ def description_features(text: F.Column) -> F.Column:
     """
     toks = token_set(text)
     pairs = F.flatten(F.transform(
-        toks, lambda x, i: F.transform(F.slice(toks, i + 2, 1 << 16), lambda y: F.concat(x, F.lit("|"), y))))
+        toks, lambda x, i: F.transform(F.slice(toks, i + 2, F.size(toks)), lambda y: F.concat(x, F.lit("|"), y))))
     return F.concat(toks, pairs)
 
 

@@ -14,14 +14,14 @@ def layout(content: bytes):
     fields, k = [], 0
     while True:
         pos = 32 + 32 * k
-        if pos >= len(content) or k >= 4096:
+        if pos >= len(content):
             return None
         if content[pos] == 0x0D:
             break
         block = content[pos:pos + 32]
         if len(block) < 18:
             return None
-        name = block[:11].split(b"\0")[0].decode("ascii", "replace")
+        name = block[:11].split(b"\0")[0].decode("cp850")
         fields.append((k + 1, name, chr(block[11]), block[16], block[17]))
         k += 1
     if not fields:
