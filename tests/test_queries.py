@@ -12,6 +12,7 @@ import pytest
 from tests.oracle import assert_same
 
 MODULES = [
+    "kontor.plans.audits",
     "kontor.plans.invoice",
     "kontor.plans.reports",
     "kontor.plans.quality",
