@@ -50,23 +50,29 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {}
         self.special = self.model.token_to_id(SPECIAL)
         ends = [self.model.token_to_id(x + "</w>") for x in ".!?"]
+        # A full stop or comma after a letter or digit is a token of its own.
+        self.marks = {m: np.array(self.model.encode(m, add_special_tokens=False).ids, np.uint32).tobytes() for m in ".,"}
         self.sentence_ends = np.array([i for i in ends if i is not None], np.uint32)
 
     def _learn(self, words: set[str]) -> None:
         if len(self.known) + len(words) > MOST_WORDS:
             self.known.clear()
+        marked = {w: w[:-1] for w in words if w[-1:] in self.marks and w[-2:-1].isalnum()}
         plain = []
-        for w in words:
+        for w in words.difference(marked).union(set(marked.values()).difference(self.known)):
             if self.special is None or "<|" in w or "|>" in w:
                 self.known[w] = np.array(self.model.encode(w, add_special_tokens=False).ids, np.uint32).tobytes()
             else:
                 plain.append(w)
-        for i in range(0, len(plain), 1000):
-            part = plain[i : i + 1000]
-            ids = np.array(self.model.encode(SPECIAL.join(part), add_special_tokens=False).ids, np.uint32)
+        for i in range(0, len(plain), 200):
+            part = plain[i : i + 200]
+            found = self.model.encode_batch_fast([SPECIAL.join(part)], add_special_tokens=False)
+            ids = np.array(found[0].ids, np.uint32)
             cuts = np.flatnonzero(ids == self.special)
             for w, a, b in zip(part, [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)], strict=True):
                 self.known[w] = ids[a:b].tobytes()
+        for w, stem in marked.items():
+            self.known[w] = self.known[stem] + self.marks[w[-1]]
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Ids of each text with the end token, as unsigned 32-bit numbers."""

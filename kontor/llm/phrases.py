@@ -17,7 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
-from kontor.llm.repeats import covered, identified, repeated_windows
+from kontor.llm.repeats import covered, identified, repeated_windows, small_parts
 
 GRAM = 4
 
@@ -63,10 +63,10 @@ def locate(window: int, pieces: pa.Table) -> pa.Table:
                      pa.array([1] * len(found), pa.int32())], ["ord", "tie", "start", "n"])
 
 
-def remove_repeated_phrases(docs: DataFrame, window: int = 13) -> DataFrame:
+def remove_repeated_phrases(docs: DataFrame, window: int = 13, with_text: bool = True) -> DataFrame:
     """doc_id, n_words, n_removed, kept_sha256 and kept_text for every row.
 
-    ``kept_text`` joins the remaining words by one space. Null and empty texts
+    ``kept_text`` joins the remaining words by one space (null unless ``with_text``). Null and empty texts
     have no words. Repeats within a document, or between rows that repeat its id
     and text, stay; rows without an id count as the last documents.
     """
@@ -74,13 +74,13 @@ def remove_repeated_phrases(docs: DataFrame, window: int = 13) -> DataFrame:
     spans = repeated_windows(named, window, GRAM, word_hashes, cut_words, lambda t: locate(window, t), within=False)
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in small_parts(batches):
             rows = []
             for text, found in zip(b["text"], b["spans"]):
                 words = text.as_py().encode("utf-8", "surrogatepass").split()
                 gone = covered(found, window, len(words))
                 kept = b" ".join(w for w, g in zip(words, gone.tolist()) if not g) if gone.any() else b" ".join(words)
-                rows.append((len(words), int(gone.sum()), hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "replace")))
+                rows.append((len(words), int(gone.sum()), hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "replace") if with_text else None))
             n, removed, digest, kept = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [b["doc_id"].cast(pa.int64()), pa.array(n, pa.int64()), pa.array(removed, pa.int64()),
@@ -93,4 +93,4 @@ def remove_repeated_phrases(docs: DataFrame, window: int = 13) -> DataFrame:
 
 def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the 13-word phrases that earlier documents have."""
-    return remove_repeated_phrases(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("kept_text")
+    return remove_repeated_phrases(spark.read.parquet(f"{data_dir}/documents.parquet"), with_text=False).drop("kept_text")

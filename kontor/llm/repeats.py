@@ -29,6 +29,7 @@ LAST_ID = (1 << 63) - 1
 BASE, MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 SEGMENT = 1 << 20
 BLOCK_BYTES = 4 << 20
+PART_ROWS = 500
 RUN = "ord long, tie int, anchor long, body long, start int, n int"
 
 _POWERS: dict[str, np.ndarray] = {}
@@ -91,7 +92,7 @@ def repeated_windows(
     ship_package(docs.sparkSession)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in small_parts(batches):
             columns: list[list[np.ndarray]] = [[] for _ in range(6)]
             for order, tie, text in zip(b["ord"].to_pylist(), b["tie"].to_pylist(), b["text"]):
                 for found in runs(units(text.as_py().encode("utf-8", "surrogatepass")), window, gram):
@@ -166,6 +167,14 @@ def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def small_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most PART_ROWS, for work that holds several
+    copies of the texts of a batch."""
+    for b in batches:
+        for at in range(0, b.num_rows, PART_ROWS):
+            yield b.slice(at, PART_ROWS)
+
+
 def covered(spans: pa.Scalar, window: int, length: int) -> np.ndarray:
     """Which of ``length`` units stand in a window of ``spans`` (null: none)."""
     edges = np.zeros(length + 1, np.int64)

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from kontor.llm.repeats import BASE, covered, identified, mixed, repeated_windows
+from kontor.llm.repeats import BASE, covered, identified, mixed, repeated_windows, small_parts
 
 GRAM = 20
 _BYTE_HASHES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
@@ -176,13 +176,13 @@ def locate(window: int, pieces: pa.Table) -> pa.Table:
                      pa.array(np.diff(np.append(new, len(repeated))).astype(np.int32))], ["ord", "tie", "start", "n"])
 
 
-def remove_repeated_bytes(docs: DataFrame, window: int = 100) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, window: int = 100, with_text: bool = True) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans, kept_sha256 and kept_text for every row.
 
     A byte goes if a string of ``window`` bytes over it also starts earlier: in a
     document with a smaller ``doc_id`` or before it in the same one. What is left
     is joined; a character that lost some of its bytes shows as U+FFFD in
-    ``kept_text``, while the digest is that of the bytes. Null counts as empty;
+    ``kept_text`` (null unless ``with_text``), while the digest is that of the bytes. Null counts as empty;
     rows without an id count as the last documents, and rows that repeat an id
     and its text are one document.
     """
@@ -190,14 +190,14 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100) -> DataFrame:
     spans = repeated_windows(named, window, GRAM, byte_hashes, cut_bytes, lambda t: locate(window, t), within=True)
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in small_parts(batches):
             rows = []
             for text, found in zip(b["text"], b["spans"]):
                 data = text.as_py().encode("utf-8", "surrogatepass")
                 gone = covered(found, window, len(data))
                 kept = np.frombuffer(data, np.uint8)[~gone].tobytes() if gone.any() else data
                 spans_of = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-                rows.append((len(data), int(gone.sum()), spans_of, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "replace")))
+                rows.append((len(data), int(gone.sum()), spans_of, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "replace") if with_text else None))
             n, removed, count, digest, kept = zip(*rows) if rows else ((), (), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [b["doc_id"].cast(pa.int64()), pa.array(n, pa.int64()), pa.array(removed, pa.int64()),
@@ -210,4 +210,4 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100) -> DataFrame:
 
 def document_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the 100-byte strings that start earlier."""
-    return remove_repeated_bytes(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("kept_text")
+    return remove_repeated_bytes(spark.read.parquet(f"{data_dir}/documents.parquet"), with_text=False).drop("kept_text")
