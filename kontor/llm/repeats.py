@@ -131,8 +131,10 @@ def repeated_windows(
         for block in whole_groups(batches):
             yield from compare(block).to_batches()
 
+    # All columns of ``docs`` stay, so that Spark can reuse this shuffle of the texts where
+    # the caller joins the result back to them.
     pieces = docs.join(marks.where(F.size("open") > 0).select("ord", "tie", "open"), ["ord", "tie"]).select(
-        "ord", "tie", "text", "open").mapInArrow(fetch, "ord long, tie int, anchor long, start int, n int, piece binary")
+        *docs.columns, "open").mapInArrow(fetch, "ord long, tie int, anchor long, start int, n int, piece binary")
     closer = (pieces.repartition("anchor").sortWithinPartitions("anchor")
               .mapInArrow(match, "ord long, tie int, start int, n int")
               .groupBy("ord", "tie").agg(F.collect_list(F.struct("start", "n")).alias("matched")))
