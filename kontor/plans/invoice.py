@@ -116,7 +116,7 @@ def clean_lines(lines: DataFrame, legacy: bool = False) -> DataFrame:
     )
 
 
-def _lookup(facts: DataFrame, dim: DataFrame, legacy: bool) -> DataFrame:
+def with_products(facts: DataFrame, dim: DataFrame, legacy: bool = False) -> DataFrame:
     """Left lookup by ART_NR. Null articles match nothing, except in legacy
     mode, where they match a null feed article."""
     d = dim.withColumnRenamed("ART_NR", "_dim_art")
@@ -126,7 +126,7 @@ def _lookup(facts: DataFrame, dim: DataFrame, legacy: bool) -> DataFrame:
 
 def prepare_lines(lines: DataFrame, thumbs: DataFrame, legacy: bool = False) -> DataFrame:
     """Cleaned lines with their thumbnail; the row count equals the input's."""
-    return _lookup(clean_lines(lines, legacy), thumbs, legacy).select(*LINE_COLUMNS)
+    return with_products(clean_lines(lines, legacy), thumbs, legacy).select(*LINE_COLUMNS)
 
 
 def article_dim(articles: DataFrame, product_groups: DataFrame, legacy: bool = False) -> DataFrame:
@@ -165,8 +165,8 @@ def join_headers_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return joined.select("land", *header_cols, *line_cols)
 
 
-def _product_dimension(feed_lines: DataFrame, articles: DataFrame, product_groups: DataFrame,
-                       legacy: bool) -> DataFrame:
+def product_dimension(feed_lines: DataFrame, articles: DataFrame, product_groups: DataFrame,
+                      legacy: bool = False) -> DataFrame:
     """Thumbnails and product groups merged into one article-keyed dimension.
 
     Both inputs hold one row per article, so the merge is a union grouped by
@@ -188,7 +188,7 @@ def _product_dimension(feed_lines: DataFrame, articles: DataFrame, product_group
     return merged.select(F.coalesce("_t_art", "_a_art").alias("ART_NR"), "Thumbnail", "WG", "WG_NAME")
 
 
-def _dimension_byte_bound(feed_lines: DataFrame, articles: DataFrame, product_groups: DataFrame) -> int:
+def dimension_byte_bound(feed_lines: DataFrame, articles: DataFrame, product_groups: DataFrame) -> int:
     """A proven upper bound on the merged dimension's bytes.
 
     Every dimension row comes from a feed line (article and thumbnail are
@@ -206,35 +206,27 @@ def _dimension_byte_bound(feed_lines: DataFrame, articles: DataFrame, product_gr
     return int(feeds[0] + arts[0] + arts[1] * name + (feeds[1] + arts[1]) * ROW_OVERHEAD_BYTES)
 
 
-def build_invoice_facts(headers: DataFrame, lines: DataFrame, articles: DataFrame, product_groups: DataFrame,
-                        feed_lines: DataFrame, cutoff: str = CUTOFF, legacy: bool = False) -> DataFrame:
-    """The distinct enriched invoice lines of all lands (26 columns)."""
+def fact_rows(headers: DataFrame, enriched: DataFrame, legacy: bool = False) -> DataFrame:
+    """The 26 fact columns of prepared headers joined to enriched lines, repeats included."""
     key = _key(legacy)
-    dim = _product_dimension(feed_lines, articles, product_groups, legacy)
-    if not legacy:
-        dim = broadcast_within(dim, _dimension_byte_bound(feed_lines, articles, product_groups))
-    enriched = _lookup(clean_lines(lines, legacy), dim, legacy)
-    if legacy:
-        enriched = enriched.withColumn("Thumbnail", F.coalesce(F.col("Thumbnail"), F.lit("nan")))
-    joined = join_headers_lines(prepare_headers(headers, cutoff, legacy), enriched)
-    facts = joined.withColumns(
+    return join_headers_lines(headers, enriched).withColumns(
         {
             "NUMMER": key(F.col("NUMMER"), CUSTOMER_WIDTH),
             "AUFTRAG_NR": key(F.col("AUFTRAG_NR"), ORDER_WIDTH),
         }
     ).select(*FACT_COLUMNS)
-    return facts.distinct()
 
 
-def write_partitioned(df: DataFrame, path: str, by: str = "land", fmt: str = "parquet") -> None:
-    """Write ``df`` partitioned by ``by``, replacing only the partitions written."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(by)
-        .format(fmt)
-        .save(path)
-    )
+def build_invoice_facts(headers: DataFrame, lines: DataFrame, articles: DataFrame, product_groups: DataFrame,
+                        feed_lines: DataFrame, cutoff: str = CUTOFF, legacy: bool = False) -> DataFrame:
+    """The distinct enriched invoice lines of all lands (26 columns)."""
+    dim = product_dimension(feed_lines, articles, product_groups, legacy)
+    if not legacy:
+        dim = broadcast_within(dim, dimension_byte_bound(feed_lines, articles, product_groups))
+    enriched = with_products(clean_lines(lines, legacy), dim, legacy)
+    if legacy:
+        enriched = enriched.withColumn("Thumbnail", F.coalesce(F.col("Thumbnail"), F.lit("nan")))
+    return fact_rows(prepare_headers(headers, cutoff, legacy), enriched, legacy).distinct()
 
 
 # --------------------------------------------------------------------------

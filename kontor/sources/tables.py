@@ -39,6 +39,8 @@ SCHEMAS = {
         "path STRING, land STRING, table_name STRING, source_mtime TIMESTAMP, "
         "loaded_at TIMESTAMP, target_bytes BIGINT"
     ),
+    "memo_files": "path STRING, content BINARY",
+    "change_manifest": "file_name STRING, changes BIGINT, checksum BIGINT",
 }
 
 
@@ -52,3 +54,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One stored table as a stream of arriving Parquet files.
+
+    The braces make the path a pattern, which a stream accepts for a single
+    file as well as for a folder of files.
+    """
+    folder, _, last = table_path(data_dir, name).rpartition("/")
+    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{folder}/{{{last}}}")
