@@ -2,132 +2,74 @@
 
 A window partitioned by a group key puts each group into one task. When one
 group holds a third of all rows (a whole land, the cash-sale customer) that
-task becomes the job. These operators instead cut the full sort key into
-ranges ("buckets"): bounds come from a bounded random sample, and every row
-gets the number of its range from its own key. Windows then run per (group,
-bucket), so a hot group is spread over as many tasks as it has buckets, and
-results are stitched across buckets through a table with one row per bucket
-(and group). Bucket numbers depend only on the data, so recomputing a stage
-can never disagree with another stage about where a row went. Everything
-stays in the JVM: ``lag`` and ``row_number`` inside buckets, aggregates and a
-small broadcast join for the stitching.
+task becomes the job. ``with_previous`` therefore has Spark range-partition
+the rows by the full sort key and stores each row with the number of its
+range. Windows then run per range, and results are stitched across ranges
+through a table with one row per range. As the ranges are stored, a stage that
+runs again can't disagree with another about where a row went.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SAMPLE_PER_BUCKET = 64
+from kontor.operators.joins import broadcast_within
+from kontor.session import materialize, scratch_dir
 
-
-def range_buckets(df: DataFrame, sort_cols: Sequence[str], buckets: int, seed: int = 17) -> DataFrame:
-    """Add ``_bucket``: the index of the key range a row's sort key falls in.
-
-    Bounds are quantiles of a sample of at most ``buckets * SAMPLE_PER_BUCKET``
-    keys, taken as the rows with the smallest seeded random numbers (a
-    per-task top-k, not a sort of the data).
-    """
-    key = F.struct(*[F.col(c) for c in sort_cols])
-    m = buckets * SAMPLE_PER_BUCKET
-    sample = [r["_k"] for r in df.select(key.alias("_k")).orderBy(F.rand(seed)).limit(m).collect()]
-    if len(sample) < 2 or buckets < 2:
-        return df.withColumn("_bucket", F.lit(0))
-    sample.sort(key=_sort_key)
-    step = len(sample) / buckets
-    bounds = []
-    for i in range(1, buckets):
-        b = sample[min(int(i * step), len(sample) - 1)]
-        if not bounds or _sort_key(b) != _sort_key(bounds[-1]):
-            bounds.append(b)
-    schema = df.select(key.alias("_k")).schema["_k"].dataType
-    literal = F.array(*[F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(b, schema.fields)])
-                        for b in bounds])
-    return df.withColumn("_bucket", _upper_bound(literal, len(bounds), key))
-
-
-def _upper_bound(bounds: F.Column, n: int, key: F.Column) -> F.Column:
-    """Number of sorted ``bounds`` that are <= ``key``, by binary search:
-    ceil(log2(n + 1)) probes per row instead of n comparisons."""
-    steps = max(1, math.ceil(math.log2(n + 1)))
-    start = F.struct(F.lit(0).alias("lo"), F.lit(n).alias("hi"))
-
-    def probe(acc, _step):
-        lo, hi = acc["lo"], acc["hi"]
-        mid = F.floor((lo + hi) / 2).cast("int")
-        right = (lo < hi) & (F.element_at(bounds, F.least(mid + 1, F.lit(n))) <= key)
-        left = (lo < hi) & ~right
-        return F.struct(F.when(right, mid + 1).otherwise(lo).alias("lo"), F.when(left, mid).otherwise(hi).alias("hi"))
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, probe, lambda acc: acc["lo"]).cast("int")
-
-
-def _sort_key(row):
-    return tuple((v is not None, v) for v in row)
+# Generous size of one file's row in the table of line offsets: its path and two numbers.
+FILE_ROW_BYTES = 1024
 
 
 def with_previous(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                  carry_cols: Sequence[str], prefix: str = "prev_", num_buckets: int | None = None) -> DataFrame:
+                  carry_cols: Sequence[str], prefix: str = "prev_", ranges: int | None = None) -> DataFrame:
     """Add ``prefix + c`` for each carry column: its value on the previous row of
     the same group in ascending (group, order) order, null on a group's first
     row. Rows should be unique in (group, order) for a deterministic result."""
     group_cols, order_cols, carry_cols = list(group_cols), list(order_cols), list(carry_cols)
-    spark = df.sparkSession
-    n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = group_cols + order_cols
-    bucketed = range_buckets(df, sort_cols, n)
-    inside = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols)
-    walked = bucketed.withColumns({prefix + c: F.lag(c).over(inside) for c in carry_cols})
+    ranged = df.repartitionByRange(n, *sort_cols).withColumn("_range", F.spark_partition_id())
+    stored = materialize(ranged, "ranges")
+    # Partitioned by range alone, the rows serve both the window and the join.
+    inside = Window.partitionBy("_range", *group_cols).orderBy(*order_cols)
+    walked = stored.repartition(n, "_range").withColumns({prefix + c: F.lag(c).over(inside) for c in carry_cols})
 
-    # Last row of every non-empty bucket, and for each bucket the tail of the
-    # preceding non-empty one; at most one row per bucket.
+    # First row of every range, and the last row of the range before it.
     tail_cols = list(dict.fromkeys(sort_cols + carry_cols))
-    ends = bucketed.groupBy("_bucket").agg(
+    ends = stored.groupBy("_range").agg(
         F.max(F.struct(*[F.col(c) for c in tail_cols])).alias("_tail"),
         F.min(F.struct(*[F.col(c) for c in sort_cols])).alias("_head"))
-    starts = ends.select("_bucket", "_head", F.lag("_tail").over(Window.orderBy("_bucket")).alias("_prev_tail"))
+    starts = ends.select("_range", "_head", F.lag("_tail").over(Window.orderBy("_range")).alias("_prev_tail"))
 
-    joined = walked.join(F.broadcast(starts), "_bucket", "left")
-    is_head = F.lit(True)
-    same_group = F.col("_prev_tail").isNotNull()
+    joined = walked.join(starts, "_range")
+    patch = F.col("_prev_tail").isNotNull()
     for c in sort_cols:
-        is_head = is_head & F.col(c).eqNullSafe(F.col("_head").getField(c))
+        patch = patch & F.col(c).eqNullSafe(F.col("_head").getField(c))
     for g in group_cols:
-        same_group = same_group & F.col(g).eqNullSafe(F.col("_prev_tail").getField(g))
-    patch = is_head & same_group
+        patch = patch & F.col(g).eqNullSafe(F.col("_prev_tail").getField(g))
     fixed = {prefix + c: F.when(patch, F.col("_prev_tail").getField(c)).otherwise(F.col(prefix + c))
              for c in carry_cols}
     return joined.withColumns(fixed).select(*df.columns, *[prefix + c for c in carry_cols])
 
 
-def number_rows(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], name: str = "row_no",
-                start: int = 1, num_buckets: int | None = None) -> DataFrame:
-    """Number rows ``start``, ``start + 1``, ... within each group in (order) order.
+def number_rows(df: DataFrame, group_col: str, name: str = "row_no", start: int = 1) -> DataFrame:
+    """Number the rows of each group ``start``, ``start + 1``, ... in any order.
 
-    Rows are numbered inside each (group, bucket); the offset of a (group, bucket)
-    is the row count of the group's earlier buckets, taken from a table with
-    at most (groups + buckets) rows, which is broadcast. Meant for
-    low-cardinality groups such as lands. Ties in (group, order) are numbered
-    in an arbitrary order.
+    Rows are stored with every group in files of its own. A row's number is its
+    position in its file after the rows of the group's earlier files, so
+    nothing is sorted and no group passes through one task.
     """
-    group_cols, order_cols = list(group_cols), list(order_cols)
     spark = df.sparkSession
-    n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = group_cols + order_cols
-    bucketed = range_buckets(df, sort_cols, n)
-    local = bucketed.withColumn("_local", F.row_number().over(
-        Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols)))
-    # Counted map-side from the bucketed rows: only one row per (task, group,
-    # bucket) is shuffled, and the numbered rows are not sorted a second time.
-    counts = bucketed.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    w = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*[F.col(g).alias("_o_" + g) for g in group_cols], F.col("_bucket").alias("_o_bucket"),
-                            F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_off"))
-    cond = F.col("_bucket") == F.col("_o_bucket")
-    for g in group_cols:
-        cond = cond & F.col(g).eqNullSafe(F.col("_o_" + g))
-    joined = local.join(F.broadcast(offsets), cond, "inner")
-    return joined.select(*df.columns, (F.col("_off") + F.col("_local") + (start - 1)).alias(name))
+    path = scratch_dir(spark, "numbered") + "/data"
+    df.write.partitionBy(group_col).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    rows = stored.select(*df.columns, F.col("_metadata.file_path").alias("_file"),
+                         F.col("_metadata.row_index").alias("_at"))
+    earlier = Window.partitionBy(group_col).orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy(group_col, "_file").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    files = broadcast_within(files, FILE_ROW_BYTES * len(stored.inputFiles()))
+    return rows.join(files, "_file").select(*df.columns, (F.col("_before") + F.col("_at") + start).alias(name))

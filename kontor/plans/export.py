@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from kontor.operators.sequence import number_rows
 from kontor.plans.invoice import FACT_COLUMNS, INVOICE_CTES_SQL, invoice_facts
-from kontor.session import materialize, scratch_dir
+from kontor.session import scratch_dir
 from kontor.sources.csv850 import csv_line, header_line, publish_per_group, read_csv, write_csv
 from kontor.sources.tables import SCHEMAS, read_table
 
@@ -18,17 +18,14 @@ EXPORT_COLUMNS = [c for c in FACT_COLUMNS if c != "land"]
 def export_lines(facts: DataFrame) -> DataFrame:
     """(land, line_no, text) of the per-land CSV files.
 
-    Line 1 is the header; data lines are numbered 2.. in text order, which is
-    deterministic and lets a land's numbering run on many tasks.
+    Line 1 is the header; data lines are numbered from 2 in any order.
     """
-    # The lines are rendered once and stored: the header, the bucket sample,
-    # the per-bucket counts and the numbering all scan them.
-    data = materialize(facts.select("land", csv_line(EXPORT_COLUMNS).alias("text")), "export-lines")
-    lands = data.select("land").distinct()
-    header = lands.select("land", F.lit(1).cast("bigint").alias("line_no"),
+    data = facts.select("land", csv_line(EXPORT_COLUMNS).alias("text"))
+    numbered = number_rows(data, "land", name="line_no", start=2)
+    first = numbered.where(F.col("line_no") == 2)
+    header = first.select("land", F.lit(1).cast("bigint").alias("line_no"),
                           F.lit(header_line(EXPORT_COLUMNS)).alias("text"))
-    numbered = number_rows(data, ["land"], ["text"], name="line_no", start=2)
-    return header.unionByName(numbered.select("land", "line_no", "text"))
+    return header.unionByName(numbered)
 
 
 def invoice_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +65,10 @@ def _field_sql(c: str) -> str:
             f"THEN '\"' || replace({t}, '\"', '\"\"') || '\"' ELSE {t} END, '')")
 
 
-INVOICE_EXPORT_CSV_SQL = INVOICE_CTES_SQL + f"""
-SELECT land, CAST(1 AS BIGINT) AS line_no, '{header_line(EXPORT_COLUMNS)}' AS text FROM (SELECT DISTINCT land FROM facts)
+INVOICE_EXPORT_TEXT_SQL = INVOICE_CTES_SQL + f"""
+SELECT land, '{header_line(EXPORT_COLUMNS)}' AS text FROM (SELECT DISTINCT land FROM facts)
 UNION ALL
-SELECT land, CAST(row_number() OVER (PARTITION BY land ORDER BY text) + 1 AS BIGINT) AS line_no, text FROM (
-  SELECT land, {" || ';' || ".join(_field_sql(c) for c in EXPORT_COLUMNS)} AS text FROM facts)"""
+SELECT land, {" || ';' || ".join(_field_sql(c) for c in EXPORT_COLUMNS)} AS text FROM facts"""
 
 CSV_ROUNDTRIP_HEADERS_SQL = """
 SELECT land, rec_no, nullif(RECH_NR, '') AS RECH_NR, nullif(AUF_ANLAGE, '') AS AUF_ANLAGE,

@@ -146,22 +146,19 @@ def publish_per_group(lines: DataFrame, out_dir: str, group_col: str = "land", o
     import shutil
     import uuid
 
-    from kontor.operators.sequence import range_buckets
-
     spark = lines.sparkSession
     ship_package(spark)
     n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     staging = f"{out_dir.rstrip('/')}/.parts-{uuid.uuid4().hex[:12]}"
     os.makedirs(staging)
     try:
-        bucketed = range_buckets(lines.select(group_col, order_col, "text"), [group_col, order_col], n)
-        ordered = bucketed.repartition(n, "_bucket").sortWithinPartitions("_bucket", group_col, order_col)
+        ordered = lines.repartitionByRange(n, group_col, order_col).sortWithinPartitions(group_col, order_col)
         part_schema = T.StructType([
             T.StructField(group_col, T.StringType()), T.StructField("_bucket", T.IntegerType()),
             T.StructField("lines", T.LongType()), T.StructField("bytes", T.LongType()),
             T.StructField("error", T.StringType()),
         ])
-        parts = ordered.select("_bucket", group_col, "text").mapInArrow(_part_writer(staging, group_col), part_schema)
+        parts = ordered.select(F.spark_partition_id().alias("_bucket"), group_col, "text").mapInArrow(_part_writer(staging, group_col), part_schema)
         # One row per written part: bounded by groups x buckets.
         per_group = parts.groupBy(group_col).agg(
             F.collect_list("_bucket").alias("buckets"), F.sum("lines").alias("lines"),

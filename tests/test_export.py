@@ -5,6 +5,7 @@ import os
 
 from kontor.plans import export
 from kontor.sources.csv850 import publish_per_group
+from tests.oracle import assert_same
 
 
 def _lines_of(path):
@@ -14,11 +15,23 @@ def _lines_of(path):
     return text[:-2].split("\r\n")
 
 
+def test_export_lines_are_complete_and_numbered_from_one(spark, small_dir, odd_dir):
+    for data_dir in (small_dir, odd_dir):
+        lines = export.invoice_export_csv(spark, data_dir)
+        assert_same(lines.select("land", "text"), data_dir, export.INVOICE_EXPORT_TEXT_SQL)
+        numbers = {}
+        for r in lines.collect():
+            numbers.setdefault(r.land, []).append(r.line_no)
+            assert (r.line_no == 1) == (r.text == export.header_line(export.EXPORT_COLUMNS))
+        assert all(sorted(found) == list(range(1, len(found) + 1)) for found in numbers.values())
+
+
 def test_published_files_hold_the_export_lines_in_order(spark, small_dir, tmp_path):
     out = str(tmp_path)
-    status = {r.land: r for r in export.publish_invoice_csv(spark, small_dir, out).collect()}
+    lines = export.invoice_export_csv(spark, small_dir)
+    status = {r.land: r for r in publish_per_group(lines, out).collect()}
     expected = {}
-    for r in export.invoice_export_csv(spark, small_dir).collect():
+    for r in lines.collect():
         expected.setdefault(r.land, []).append((r.line_no, r.text))
     assert set(status) == set(expected)
     for land, rows in expected.items():

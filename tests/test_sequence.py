@@ -1,12 +1,11 @@
 """Ordered operators against plain Python, with a hot group split over many
-buckets, null group keys and bucket bounds falling inside groups."""
+ranges, null group keys and range bounds falling inside groups."""
 
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
-from kontor.operators.sequence import _upper_bound, number_rows, with_previous
+from kontor.operators.sequence import number_rows, with_previous
 
 
 def _rows():
@@ -24,11 +23,11 @@ def _rows():
     return rows
 
 
-@pytest.mark.parametrize("buckets", [1, 7, 31])
-def test_with_previous_matches_sorted_walk(spark, buckets):
+@pytest.mark.parametrize("ranges", [1, 7, 31])
+def test_with_previous_matches_sorted_walk(spark, ranges):
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, o bigint, v bigint")
-    got = {(r.g, r.o, r.v): r.prev_v for r in with_previous(df, ["g"], ["o", "v"], ["v"], num_buckets=buckets).collect()}
+    got = {(r.g, r.o, r.v): r.prev_v for r in with_previous(df, ["g"], ["o", "v"], ["v"], ranges=ranges).collect()}
     want = {}
     ordered = sorted(rows, key=lambda r: ((r[0] is not None, r[0]), r[1], r[2]))
     for i, r in enumerate(ordered):
@@ -37,22 +36,12 @@ def test_with_previous_matches_sorted_walk(spark, buckets):
     assert got == want
 
 
-@pytest.mark.parametrize("buckets", [1, 7, 31])
-def test_number_rows_is_dense_per_group(spark, buckets):
+@pytest.mark.parametrize("tasks", [1, 7])
+def test_number_rows_is_dense_per_group(spark, tasks):
     rows = _rows()
-    df = spark.createDataFrame(rows, "g string, o bigint, v bigint")
-    got = {(r.g, r.o, r.v): r.n for r in number_rows(df, ["g"], ["o", "v"], name="n", start=2,
-                                                        num_buckets=buckets).collect()}
-    want, seen = {}, {}
-    for r in sorted(rows, key=lambda r: ((r[0] is not None, r[0]), r[1], r[2])):
-        seen[r[0]] = seen.get(r[0], 1) + 1
-        want[r] = seen[r[0]]
-    assert got == want
-
-
-def test_upper_bound_counts_bounds_at_or_below(spark):
-    bounds = [3, 3, 8, 20, 21, 40, 41]
-    lit = F.array(*[F.struct(F.lit(b).alias("x")) for b in bounds])
-    df = spark.range(-2, 45).select(F.col("id").alias("x"))
-    got = {r.x: r.b for r in df.select("x", _upper_bound(lit, len(bounds), F.struct("x")).alias("b")).collect()}
-    assert got == {x: sum(b <= x for b in bounds) for x in range(-2, 45)}
+    df = spark.createDataFrame(rows, "g string, o bigint, v bigint").repartition(tasks)
+    got = number_rows(df, "g", name="n", start=2).collect()
+    assert sorted((r.o, r.v, str(r.g)) for r in got) == sorted((o, v, str(g)) for g, o, v in rows)
+    for group in {g for g, _, _ in rows}:
+        numbers = sorted(r.n for r in got if r.g == group)
+        assert numbers == list(range(2, len(numbers) + 2))
