@@ -91,14 +91,21 @@ def customer_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_history(read_table(spark, data_dir, "customer_extracts"))
 
 
-def append_change_history(extracts: DataFrame, history_path: str) -> None:
-    """Store the history partitioned by extract_day.
+def append_change_history(extracts: DataFrame, history_path: str, since: str | None = None) -> None:
+    """Store the changes of every extract day from ``since`` on (by default all).
 
-    Each day's partition is replaced, never appended to, so a rerun (or a rerun
-    after a stop) writes every day's changes exactly once.
+    Each day has its own partition, which is replaced, never added to. So a
+    rerun gives every day's changes exactly once, also where a corrected
+    extract leaves a day without any. Earlier days are neither read nor touched.
     """
-    (change_history(extracts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("extract_day").parquet(history_path))
+    pairs = day_pairs(extracts)
+    if since is not None:
+        pairs = pairs.where(F.col("new_day") >= F.lit(since).cast("date"))
+    span = pairs.agg(F.min("old_day"), F.max("new_day")).first()
+    if span[0] is None:
+        return
+    history = change_history(extracts.where(F.col("extract_day").between(*span)))
+    replace_partitions(history, history_path, "extract_day", clear=lands_of(pairs, "new_day"))
 
 
 def customer_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +218,7 @@ def mirror_lands_to(source: DataFrame, replica: DataFrame, replica_path: str, sc
     the rewritten lands.
     """
     inside = F.col("land").isin(list(scope))
-    status = reconcile(source.where(inside), replica.where(inside), "land", ROW)
+    status = reconcile(source.where(inside), replica.where(inside), "land", source.columns)
     differing = lands_of(status.where(F.col("status") != "equal"))
     if differing:
         replace_partitions(source.where(F.col("land").isin(differing)), replica_path, "land", clear=differing)

@@ -217,16 +217,22 @@ def fact_rows(headers: DataFrame, enriched: DataFrame, legacy: bool = False) ->
     ).select(*FACT_COLUMNS)
 
 
-def build_invoice_facts(headers: DataFrame, lines: DataFrame, articles: DataFrame, product_groups: DataFrame,
-                        feed_lines: DataFrame, cutoff: str = CUTOFF, legacy: bool = False) -> DataFrame:
-    """The distinct enriched invoice lines of all lands (26 columns)."""
+def joined_fact_rows(headers: DataFrame, lines: DataFrame, articles: DataFrame, product_groups: DataFrame,
+                     feed_lines: DataFrame, cutoff: str = CUTOFF, legacy: bool = False) -> DataFrame:
+    """One row in fact columns per matching header and line, repeats included."""
     dim = product_dimension(feed_lines, articles, product_groups, legacy)
     if not legacy:
         dim = broadcast_within(dim, dimension_byte_bound(feed_lines, articles, product_groups))
     enriched = with_products(clean_lines(lines, legacy), dim, legacy)
     if legacy:
         enriched = enriched.withColumn("Thumbnail", F.coalesce(F.col("Thumbnail"), F.lit("nan")))
-    return fact_rows(prepare_headers(headers, cutoff, legacy), enriched, legacy).distinct()
+    return fact_rows(prepare_headers(headers, cutoff, legacy), enriched, legacy)
+
+
+def build_invoice_facts(headers: DataFrame, lines: DataFrame, articles: DataFrame, product_groups: DataFrame,
+                        feed_lines: DataFrame, cutoff: str = CUTOFF, legacy: bool = False) -> DataFrame:
+    """The distinct enriched invoice lines of all lands (26 columns)."""
+    return joined_fact_rows(headers, lines, articles, product_groups, feed_lines, cutoff, legacy).distinct()
 
 
 # --------------------------------------------------------------------------
@@ -285,19 +291,23 @@ LANDS = ["F01", "F02", "F03", "F04"]
 
 def stage_counts(headers: DataFrame, lines: DataFrame, articles: DataFrame, product_groups: DataFrame,
                  feed_lines: DataFrame, lands=LANDS, cutoff: str = CUTOFF) -> DataFrame:
-    """Row counts per land at each stage, lands without rows included."""
-    def per_land(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("land").agg(F.count(F.lit(1)).alias(name))
-
-    ph = prepare_headers(headers, cutoff)
-    pl = prepare_lines(lines, thumbnail_dim(feed_lines))
-    joined = join_headers_lines(ph, pl)
-    facts = build_invoice_facts(headers, lines, articles, product_groups, feed_lines, cutoff)
-    spark = headers.sparkSession
-    out = spark.createDataFrame([(land,) for land in lands], "land string")
-    for df, name in ((headers, "headers_in"), (ph, "headers_kept"), (lines, "lines_in"),
-                     (joined, "joined"), (facts, "facts")):
-        out = out.join(per_land(df, name), "land", "left")
+    """Row counts per land at each stage, lands without rows included.
+
+    Headers and lines are joined once: the joined rows are counted per distinct
+    fact, which gives both the joined rows and the facts.
+    """
+    rows = F.count(F.lit(1))
+    distinct = joined_fact_rows(headers, lines, articles, product_groups, feed_lines, cutoff).groupBy(
+        *FACT_COLUMNS).agg(rows.alias("_repeats"))
+    stages = [
+        headers.groupBy("land").agg(
+            rows.alias("headers_in"), F.count(valid_order_date(F.col("AUF_ANLAGE"), cutoff)).alias("headers_kept")),
+        lines.groupBy("land").agg(rows.alias("lines_in")),
+        distinct.groupBy("land").agg(F.sum("_repeats").alias("joined"), rows.alias("facts")),
+    ]
+    out = headers.sparkSession.createDataFrame([(land,) for land in lands], "land string")
+    for stage in stages:
+        out = out.join(stage, "land", "left")
     return out.select("land", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                 for c in ("headers_in", "headers_kept", "lines_in", "joined", "facts")])
 

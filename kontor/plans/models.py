@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from kontor.operators.similarity import token_set
 from kontor.plans.invoice import article_dim, invoice_facts
 from kontor.plans.sketches import article_texts
+from kontor.session import materialize
 from kontor.sources.tables import read_table
 
 # Hashed feature space of the group model; descriptions use a small
@@ -97,18 +98,19 @@ def _risk_frame(facts: DataFrame) -> DataFrame:
 
 
 def _risk_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol="_" + c, outputCol="_i" + c, handleInvalid="keep") for c in RISK_CATEGORICAL]
+    indexer = StringIndexer(inputCols=["_" + c for c in RISK_CATEGORICAL],
+                            outputCols=["_i" + c for c in RISK_CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=["_i" + c for c in RISK_CATEGORICAL],
                             outputCols=["_v" + c for c in RISK_CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=["_v" + c for c in RISK_CATEGORICAL] + ["_price"], outputCol="features")
-    return Pipeline(stages=[*indexers, encoder, assembler,
+    return Pipeline(stages=[indexer, encoder, assembler,
                             LogisticRegression(maxIter=50, regParam=0.001, elasticNetParam=0.0)])
 
 
 def return_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of return for every sold fact line, from group, size, colour,
     price and land (logistic regression on one-hot features)."""
-    data = _risk_frame(invoice_facts(spark, data_dir))
+    data = materialize(_risk_frame(invoice_facts(spark, data_dir)), "return-risk")
     model = _risk_pipeline().fit(data)
     scored = model.transform(data)
     return scored.select("land", "RECHNUNG", "ART_NR", "WG", "GROESSE", "FARBE", "PREIS",
@@ -120,7 +122,7 @@ def return_risk_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area under the ROC curve of the return model on invoices held out by hash."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    data = _risk_frame(invoice_facts(spark, data_dir))
+    data = materialize(_risk_frame(invoice_facts(spark, data_dir)), "return-risk")
     held = (F.abs(F.xxhash64("land", "RECHNUNG")) % 5) == 0
     model = _risk_pipeline().fit(data.where(~held))
     scored = model.transform(data.where(held))

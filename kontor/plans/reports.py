@@ -68,17 +68,14 @@ def sales_by_product_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def returns_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returned lines per land, return kind and reason, with their share of the land's lines."""
-    facts = invoice_facts(spark, data_dir)
-    totals = facts.groupBy("land").agg(F.count(F.lit(1)).alias("_all"))
-    returned = facts.where(F.col("RETOUREART").isNotNull()).groupBy("land", "RETOUREART", "RETOUREGRD").agg(
+    kinds = invoice_facts(spark, data_dir).groupBy("land", "RETOUREART", "RETOUREGRD").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.abs("MENGE")).alias("quantity"),
         _money(F.sum(line_value())).alias("value"),
     )
-    return returned.join(totals, "land").select(
-        "land", "RETOUREART", "RETOUREGRD", "lines", "quantity", "value",
-        (F.col("lines") / F.col("_all")).alias("share"),
-    )
+    # The window sees one row per land, kind and reason, not the facts.
+    share = F.col("lines") / F.sum("lines").over(Window.partitionBy("land"))
+    return kinds.withColumn("share", share).where(F.col("RETOUREART").isNotNull())
 
 
 def top_articles_per_land(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:

@@ -56,11 +56,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One stored table as a stream of arriving Parquet files.
-
-    The braces make the path a pattern, which a stream accepts for a single
-    file as well as for a folder of files.
-    """
+def stream_path(data_dir: str, name: str) -> str:
+    """The table's path for a stream. The braces make it a pattern, which a
+    stream accepts for a single file as well as for a folder of files."""
     folder, _, last = table_path(data_dir, name).rpartition("/")
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{folder}/{{{last}}}")
+    return f"{folder}/{{{last}}}"
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One stored table as a stream of arriving Parquet files."""
+    return spark.readStream.schema(SCHEMAS[name]).parquet(stream_path(data_dir, name))

@@ -15,10 +15,9 @@ applies each micro-batch with ``foreachBatch``:
   twice; progress is committed by Spark's checkpoint only after the write.
 * The base extract is loaded into version ``v=-1`` on the first run only.
 
-``change_file_summary`` gives per-file statistics of the change records;
 ``ChangeFileSummaryStream`` keeps per-batch partial aggregates (one row per
-file and change id) so the summary is updated incrementally and merged on
-read.
+file and change id), so the per-file statistics of the change records are
+updated incrementally and merged on read.
 """
 
 from __future__ import annotations
@@ -28,7 +27,8 @@ from pyspark.sql import functions as F
 
 from kontor.operators.changes import last_per_key
 from kontor.operators.dedup import first_per_key
-from kontor.sources.tables import SCHEMAS
+from kontor.session import scratch_dir
+from kontor.sources.tables import SCHEMAS, stream_path
 
 KEYS = ["land", "NUMMER"]
 CHANGE_VALUES = ["NAME", "PLZ", "ORT", "EMAIL", "UMSATZ"]
@@ -140,14 +140,6 @@ class CustomerChangeStream:
         return current_table(self.state())
 
 
-def change_file_summary_of(changes: DataFrame) -> DataFrame:
-    """Per change file: rows, distinct changes, redeliveries, arrival and seq range."""
-    per_id = changes.groupBy("file_name", "change_id").agg(
-        F.count(F.lit(1)).alias("_rows"), F.min("arrived_at").alias("_first"), F.max("arrived_at").alias("_last"),
-        F.min("seq").alias("_min_seq"), F.max("seq").alias("_max_seq"))
-    return summarize_partials(per_id)
-
-
 def summarize_partials(per_id: DataFrame) -> DataFrame:
     """Merge (file_name, change_id) partial aggregates into the per-file summary.
 
@@ -202,10 +194,11 @@ class ChangeFileSummaryStream:
 
 
 def change_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-file change statistics over all change records (the stream's final state)."""
-    from kontor.sources.tables import read_table
-
-    return change_file_summary_of(read_table(spark, data_dir, "change_records"))
+    """Per-file statistics of the change records, read as a stream."""
+    root = scratch_dir(spark, "change-files")
+    job = ChangeFileSummaryStream(spark, stream_path(data_dir, "change_records"), f"{root}/store", f"{root}/checkpoint")
+    job.run_available()
+    return job.summary()
 
 
 CHANGE_FILE_SUMMARY_SQL = """
