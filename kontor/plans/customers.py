@@ -70,22 +70,27 @@ def day_pairs(extracts: DataFrame) -> DataFrame:
         F.col("old_day").isNotNull())
 
 
-def change_history(extracts: DataFrame) -> DataFrame:
-    """Diffs of every pair of consecutive extract days, tagged with the newer day.
+def changes_by_pair(kept: DataFrame, pairs: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    """Differences of every (old_day, new_day) in ``pairs``, tagged with the newer day.
 
     All pairs are diffed in one pass: each kept row is tagged with the pair in
     which it is the old side and the pair in which it is the new side, and one
-    full outer join on (pair, key) compares them. The day-pair table has one
-    row per extract day, so broadcasting it is bounded by the calendar.
+    full outer join on (pair, key) compares them. Pairs may hold per value of
+    ``on`` only; one without an old day makes all its rows new.
     """
-    kept = kept_rows(extracts)
-    pairs = F.broadcast(day_pairs(extracts))
-    as_new = kept.join(pairs, kept["extract_day"] == pairs["new_day"]).select("new_day", *ROW)
-    as_old = kept.join(pairs, kept["extract_day"] == pairs["old_day"]).select("new_day", *ROW)
-    diff = snapshot_diff(as_old, as_new, KEYS, VALUES, extra_keys=["new_day"])
+    def side(day: str) -> DataFrame:
+        return kept.join(pairs.withColumn("extract_day", F.col(day)), ["extract_day", *on]).select("new_day", *ROW)
+
+    diff = snapshot_diff(side("old_day"), side("new_day"), KEYS, VALUES, extra_keys=["new_day"])
     return diff.withColumnRenamed("new_day", "extract_day")
 
 
+def change_history(extracts: DataFrame) -> DataFrame:
+    """Changes between all consecutive extract days. The day-pair table has one
+    row per extract day, so broadcasting it is bounded by the calendar."""
+    return changes_by_pair(kept_rows(extracts), F.broadcast(day_pairs(extracts)))
+
+
 def customer_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captured changes across all consecutive daily extracts."""
     return change_history(read_table(spark, data_dir, "customer_extracts"))
