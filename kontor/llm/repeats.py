@@ -6,7 +6,8 @@ equal anchors wherever they stand, and neighbouring windows mostly share one, so
 a document yields a short list of runs of windows, each with an anchor and a
 hash of the units it spans. Spark brings the runs of an anchor together:
 
-* an anchor that occurs once holds no repeat and is dropped;
+* an anchor that occurs once holds no repeat and is dropped; one that recurs inside
+  its only run may hold some, and the run is compared with itself;
 * a later run over the same units as an earlier one is a repeat as a whole;
 * the first runs of an anchor whose surroundings differ are compared window by
   window. Only these need their text, and their number follows the edges of
@@ -30,7 +31,7 @@ BASE, MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 SEGMENT = 1 << 20
 BLOCK_BYTES = 4 << 20
 PART_ROWS = 500
-RUN = "ord long, tie int, anchor long, body long, start int, n int"
+RUN = "ord long, tie int, anchor long, body long, start int, n int, again boolean"
 
 _POWERS: dict[str, np.ndarray] = {}
 
@@ -48,24 +49,44 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return (h ^ (h >> np.uint64(29))) * np.uint64(MIX)
 
 
+def _extremes(values: np.ndarray, wide: int, pick: np.ufunc) -> np.ndarray:
+    """The least or largest (``pick``) of every ``wide`` neighbours."""
+    have = 1
+    while 2 * have <= wide:
+        values = pick(values[:-have], values[have:])
+        have *= 2
+    return pick(values[: have - wide], values[wide - have :]) if wide > have else values
+
+
+def _recurs(hashes: np.ndarray, least: np.ndarray, grams: int) -> np.ndarray:
+    """For each run of equal ``least``, whether its anchor stands in it more than once.
+
+    A gram is an anchor if it is the smallest of some window. The places
+    of one run's anchor follow each other at most ``grams`` apart, with no other
+    anchor between, and runs and their places come in the same order.
+    """
+    edge = np.zeros(grams - 1, np.uint64)
+    places = np.flatnonzero(hashes == _extremes(np.concatenate((edge, least, edge)), grams, np.maximum))
+    held = hashes[places]
+    new = np.flatnonzero(np.append(True, (held[1:] != held[:-1]) | (np.diff(places) > grams)))
+    return np.diff(np.append(new, len(places))) > 1
+
+
 def runs(values: np.ndarray, window: int, gram: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """(anchor, body, start, n) of all windows over ``values`` (one hash a unit),
-    as arrays; long documents come in several parts."""
+    """(anchor, body, start, n, again) of all windows over ``values`` (one hash a
+    unit), as arrays; ``again`` tells that the anchor recurs inside the run. Long
+    documents come in several parts."""
     for at in range(0, len(values) - window + 1, SEGMENT):
         part = values[at : at + SEGMENT + window - 1]
         up, down = _powers(len(part) + 1)
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(part * up[: len(part)])))
-        least = mixed((sums[gram:] - sums[:-gram]) * down[: len(part) - gram + 1])
-        wide, grams = 1, window - gram + 1
-        while 2 * wide <= grams:
-            least = np.minimum(least[:-wide], least[wide:])
-            wide *= 2
-        if grams > wide:
-            least = np.minimum(least[: wide - grams], least[grams - wide :])
+        hashes = mixed((sums[gram:] - sums[:-gram]) * down[: len(part) - gram + 1])
+        least = _extremes(hashes, window - gram + 1, np.minimum)
         start = np.concatenate(([0], np.flatnonzero(least[1:] != least[:-1]) + 1))
         n = np.diff(np.append(start, len(least)))
         body = mixed((sums[start + n + window - 1] - sums[start]) * down[start] + n.astype(np.uint64))
-        yield least[start].view(np.int64), body.view(np.int64), (start + at).astype(np.int32), n.astype(np.int32)
+        yield (least[start].view(np.int64), body.view(np.int64), (start + at).astype(np.int32), n.astype(np.int32),
+               _recurs(hashes, least, window - gram + 1))
 
 
 def identified(docs: DataFrame) -> DataFrame:
@@ -93,7 +114,7 @@ def repeated_windows(
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in small_parts(batches):
-            columns: list[list[np.ndarray]] = [[] for _ in range(6)]
+            columns: list[list[np.ndarray]] = [[] for _ in range(7)]
             for order, tie, text in zip(b["ord"].to_pylist(), b["tie"].to_pylist(), b["text"]):
                 for found in runs(units(text.as_py().encode("utf-8", "surrogatepass")), window, gram):
                     size = len(found[0])
@@ -101,7 +122,7 @@ def repeated_windows(
                         c.append(x)
             if columns[0]:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns],
-                                                 ["ord", "tie", "anchor", "body", "start", "n"])
+                                                 ["ord", "tie", "anchor", "body", "start", "n", "again"])
 
     found = docs.select("ord", "tie", "text").mapInArrow(describe, RUN)
     by_anchor, by_body = Window.partitionBy("anchor"), Window.partitionBy("anchor", "body").orderBy("ord", "tie", "start")
@@ -109,8 +130,7 @@ def repeated_windows(
     known = found.repartition("anchor").select(
         "*", (first < F.struct("ord", "tie", *(["start"] if within else []))).alias("copy"))
     known = known.withColumn("differ", F.min("body").over(by_anchor) != F.max("body").over(by_anchor))
-    # More windows than an anchor can serve by standing once: it recurs inside the run.
-    inside = F.col("n") > window - gram + 1 if within else F.lit(False)
+    inside = F.col("again") if within else F.lit(False)
     marks = (known.where(F.col("copy") | F.col("differ") | inside).groupBy("ord", "tie").agg(
         F.collect_list(F.when(F.col("copy"), F.struct("start", "n"))).alias("copied"),
         F.collect_list(F.when(~F.col("copy"), F.struct("anchor", "start", "n"))).alias("open"))

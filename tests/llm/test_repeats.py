@@ -77,6 +77,15 @@ def test_repeated_words_equal_brute_force(spark):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in rows} == dict(enumerate(removed_words(texts, 13)))
 
 
+def test_short_stretches_of_one_unit(spark):
+    texts = ["x" * 150, "Eran. " * 27]
+    for i, size in enumerate(range(101, 182, 2)):
+        unit = chr(40 + i) + "lorem"[: i % 6]
+        texts.append(f"{prose(i, 20)} {(unit * size)[:size]} {prose(i + 500, i % 20)}")
+    rows = remove_repeated_bytes(documents(spark, texts)).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows} == dict(enumerate(removed_bytes(texts, 100)))
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_bytes, remove_repeated_phrases])
 def test_odd_rows(spark, remove):
     rows = remove(odd_documents(spark)).collect()
