@@ -50,14 +50,15 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {}
         self.special = self.model.token_to_id(SPECIAL)
         ends = [self.model.token_to_id(x + "</w>") for x in ".!?"]
-        # A full stop or comma after a letter or digit is a token of its own.
+        # A full stop or comma after an ASCII letter or digit is a token of its own. Other
+        # letters may be split into letter and mark, and the mark joins the full stop.
         self.marks = {m: np.array(self.model.encode(m, add_special_tokens=False).ids, np.uint32).tobytes() for m in ".,"}
         self.sentence_ends = np.array([i for i in ends if i is not None], np.uint32)
 
     def _learn(self, words: set[str]) -> None:
         if len(self.known) + len(words) > MOST_WORDS:
             self.known.clear()
-        marked = {w: w[:-1] for w in words if w[-1:] in self.marks and w[-2:-1].isalnum()}
+        marked = {w: w[:-1] for w in words if w[-1:] in self.marks and w[-2:-1].isascii() and w[-2:-1].isalnum()}
         plain = []
         for w in words.difference(marked).union(set(marked.values()).difference(self.known)):
             if self.special is None or "<|" in w or "|>" in w:

@@ -35,6 +35,14 @@ def test_round_trip_and_little_padding(spark):
     assert used > 0.8 * 256 * len({r.sequence_id for r in rows})
 
 
+def test_closing_marks_after_any_letter():
+    model, words = Tokenizer.from_file(VOCABULARY), packing.WordTokenizer(VOCABULARY)
+    texts = [f"{stem}{last}{mark} end" for stem in ("", "a", "\u092a") for mark in ".,"
+             for last in ("\u095c", "\u095d", "\u0958", "\u09dc", "\u0a5b", "\u00e9", "\u6f22", "7", "z")]
+    for text, ids in zip(texts, words.encode(texts)):
+        assert ids.tolist() == [*model.encode(text, add_special_tokens=False).ids, packing.END_ID]
+
+
 def test_odd_rows(spark):
     rows = packing.pack_documents(odd_documents(spark), VOCABULARY, size=128).collect()
     texts = [r.text for r in odd_documents(spark).where("doc_id is not null").orderBy("doc_id").collect()]
