@@ -13,12 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Tokens that count (1) in a window.
-MASKS = ("11011011", "10111101")
-SPAN = 8
-# Documents are hashed at every STRIDE-th token and the benchmark at each one, so
-# any equal stretch of SPAN + STRIDE - 1 tokens holds a common seed.
-STRIDE = 3
+# Tokens that count (1) in a window. Any stretch that reaches LEAST_SCORE, however its
+# changed words lie, holds a window that one of these masks finds.
+MASKS = ("111101", "10110011")
+LEAST_SCORE = 10
 FINE = 2
 # Up to this many seeds or items (under 100 bytes and a few KB each), the benchmark is sent to all tasks; beyond it the
 # join shuffles.
@@ -30,17 +28,19 @@ def tokens(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda t: t != "")
 
 
-def _seeds(words: Column, stride: int) -> Column:
-    """All seeds of a token array: mask, hash and the window's first position."""
+def _seeds(texts: DataFrame, words: str) -> DataFrame:
+    """``texts`` with a row for every ``seed`` of the token array ``words`` and the
+    ``position`` where its window begins."""
+    kept = texts.columns
+    # Tokens are hashed once; windows then combine numbers, in generated code.
+    codes = texts.withColumn("codes", F.transform(words, lambda w: F.xxhash64(w)))
+    placed = codes.select(*kept, "codes", F.posexplode("codes").alias("position", "code"))
 
-    def at(i: Column) -> Column:
-        return F.array(*[
-            F.struct(F.xxhash64(F.lit(m), *[F.get(words, i + k) for k, bit in enumerate(mask) if bit == "1"])
-                     .alias("seed"), i.alias("position"))
-            for m, mask in enumerate(MASKS)])
+    def seed(mask: str) -> Column:
+        chosen = [F.get("codes", F.col("position") + k) for k, bit in enumerate(mask) if bit == "1"]
+        return F.when(F.col("position") + len(mask) <= F.size("codes"), F.xxhash64(F.lit(mask), *chosen))
 
-    last = F.size(words) - SPAN
-    return F.when(last >= 0, F.flatten(F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(stride)), at)))
+    return placed.select(*kept, "position", F.explode(F.array(*map(seed, MASKS))).alias("seed")).where("seed is not null")
 
 
 def _score(pairs: Column) -> Column:
@@ -54,23 +54,22 @@ def _score(pairs: Column) -> Column:
     return F.aggregate(pairs, start, step, lambda acc: acc["best"])
 
 
-def leaks(docs: DataFrame, benchmark: DataFrame, least_score: int = 10) -> DataFrame:
+def leaks(docs: DataFrame, benchmark: DataFrame, least_score: int = LEAST_SCORE) -> DataFrame:
     """doc_id, item_id and score of every benchmark item that a document repeats.
 
     ``score`` is the number of equal tokens less twice the number of different
-    ones, in the best stretch at one alignment; rows reach ``least_score``. Items
-    and documents shorter than a seed's window (null and empty ones too) match
-    nothing. A document without leaks has no row; repeated documents share one.
+    ones, in the best stretch at one alignment; rows reach ``least_score``, and
+    from LEAST_SCORE on none is missed. Items and documents shorter than that (null
+    and empty ones too) match nothing. A document without leaks has no row; repeated documents share one.
     """
     items = benchmark.select("item_id", tokens(F.col("text")).alias("item_words"))
-    seeds = (items.select("item_id", F.size("item_words").alias("n"), F.explode(_seeds(F.col("item_words"), 1)).alias("s"))
-             .select("item_id", "n", "s.seed", F.col("s.position").alias("item_position")).distinct())
+    seeds = (_seeds(items.withColumn("n", F.size("item_words")), "item_words")
+             .select("item_id", "n", F.col("seed").alias("item_seed"), F.col("position").alias("item_position")).distinct())
     if seeds.limit(BROADCAST_SEEDS + 1).count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
-    start = F.col("s.position") - F.col("item_position")
-    hits = (docs.select("doc_id", tokens(F.col("text")).alias("words"))
-            .select("doc_id", "words", F.explode(_seeds(F.col("words"), STRIDE)).alias("s"))
-            .join(seeds, F.col("s.seed") == F.col("seed"))
+    start = F.col("position") - F.col("item_position")
+    hits = (_seeds(docs.select("doc_id", tokens(F.col("text")).alias("words")), "words")
+            .join(seeds, F.col("seed") == F.col("item_seed"))
             .select("doc_id", "item_id", start.alias("start"),
                     F.slice("words", F.greatest(start, F.lit(0)) + 1, F.col("n") + F.least(start, F.lit(0))).alias("beside")))
     placed = hits.groupBy("doc_id", "item_id", "start").agg(F.first("beside").alias("beside"))

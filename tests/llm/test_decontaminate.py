@@ -1,6 +1,6 @@
 import re
 
-from kontor.llm.decontaminate import leaks
+from kontor.llm.decontaminate import FINE, LEAST_SCORE, MASKS, leaks
 from tests.llm.helpers import documents, odd_documents, prose
 
 ITEMS = [(i, prose(1000 + i, 14 + i)) for i in range(12)] + [(50, None), (51, "too short"), (52, "")]
@@ -30,8 +30,40 @@ def test_leaks_equal_brute_force(spark):
     bench = spark.createDataFrame(ITEMS, "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.score for r in leaks(documents(spark, texts), bench).collect()}
     want = {(d, i): s for d, t in enumerate(texts) for i, x in ITEMS if (s := by_hand(t, x)) >= 10}
-    assert set(got) <= set(want) and len(got) >= 0.95 * len(want) > 40
-    assert all(want[k] == s for k, s in got.items())
+    assert got == want and len(want) > 40
+
+
+def test_changed_words_at_any_place(spark):
+    words = prose(1, 13).split()
+    passage = prose(2, 60).split()
+    items = [(1, " ".join(words)), (2, " ".join(passage))]
+    texts = []
+    for offset in range(6):
+        before = prose(100 + offset, offset)
+        texts += [" ".join([before, *words[:k], "other", *words[k + 1 :]]) for k in (3, 4, 5, 7, 8, 9)]
+        for every in (4, 6):
+            texts.append(" ".join([before, *("other" if k % every == 3 else w for k, w in enumerate(passage))]))
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.score for r in leaks(documents(spark, texts), bench).collect()}
+    want = {(d, i): s for d, t in enumerate(texts) for i, x in items if (s := by_hand(t, x)) >= 10}
+    assert got == want and len(want) == len(texts)
+
+
+def test_no_pattern_of_changed_words_escapes_the_masks():
+    """Walks all patterns of equal and other tokens that no mask finds: none reaches the score."""
+    masks = [int(m, 2) for m in MASKS]
+    todo = [(0, 0)]  # the last tokens as bits, score so far
+    known = set(todo)
+    while todo:
+        last, score = todo.pop()
+        for equal in (0, 1):
+            bits, points = (last << 1 | equal) & 0xFF, score + (1 if equal else -FINE)
+            if points <= 0 or any(bits & m == m for m in masks):
+                continue
+            assert points < LEAST_SCORE
+            if (bits, points) not in known:
+                known.add((bits, points))
+                todo.append((bits, points))
 
 
 def test_odd_rows(spark):
