@@ -5,7 +5,8 @@ the positions it skips may hold any token, so a changed word breaks few seeds.
 Seeds of the benchmark and of the documents are joined, and each hit lays the
 benchmark item beside the document: the best stretch around the hit, with a
 point for every equal token and a fine for every other, decides whether the
-passage was copied. Only built-in functions are used.
+passage was copied. Items too short for a mask are found by the hash of all their
+tokens. Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 # changed words lie, holds a window that one of these masks finds.
 MASKS = ("111101", "10110011")
 LEAST_SCORE = 10
+# Items of fewer tokens fit no mask and are looked up whole.
+SHORTEST = min(map(len, MASKS))
 FINE = 2
 # Up to this many seeds or items (under 100 bytes and a few KB each), the benchmark is sent to all tasks; beyond it the
 # join shuffles.
@@ -28,7 +31,7 @@ def tokens(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda t: t != "")
 
 
-def _seeds(texts: DataFrame, words: str) -> DataFrame:
+def _seeds(texts: DataFrame, words: str, masks: list[str]) -> DataFrame:
     """``texts`` with a row for every ``seed`` of the token array ``words`` and the
     ``position`` where its window begins."""
     kept = texts.columns
@@ -40,7 +43,7 @@ def _seeds(texts: DataFrame, words: str) -> DataFrame:
         chosen = [F.get("codes", F.col("position") + k) for k, bit in enumerate(mask) if bit == "1"]
         return F.when(F.col("position") + len(mask) <= F.size("codes"), F.xxhash64(F.lit(mask), *chosen))
 
-    return placed.select(*kept, "position", F.explode(F.array(*map(seed, MASKS))).alias("seed")).where("seed is not null")
+    return placed.select(*kept, "position", F.explode(F.array(*map(seed, masks))).alias("seed")).where("seed is not null")
 
 
 def _score(pairs: Column) -> Column:
@@ -59,16 +62,23 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_score: int = LEAST_SCORE)
 
     ``score`` is the number of equal tokens less twice the number of different
     ones, in the best stretch at one alignment; rows reach ``least_score``, and
-    from LEAST_SCORE on none is missed. Items and documents shorter than that (null
-    and empty ones too) match nothing. A document without leaks has no row; repeated documents share one.
+    from LEAST_SCORE on none is missed. An item with fewer tokens than ``least_score``
+    is reported where it stands unchanged, with its length as score: a one-word item
+    in every document that has the word. Items and documents without tokens match
+    nothing. A document without leaks has no row; repeated documents share one.
     """
     items = benchmark.select("item_id", tokens(F.col("text")).alias("item_words"))
-    seeds = (_seeds(items.withColumn("n", F.size("item_words")), "item_words")
-             .select("item_id", "n", F.col("seed").alias("item_seed"), F.col("position").alias("item_position")).distinct())
+    sized = items.withColumn("n", F.size("item_words"))
+    short = sized.where(F.col("n").between(1, SHORTEST - 1))
+    whole = ["1" * r["n"] for r in short.select("n").distinct().orderBy("n").collect()]
+    seeds = _seeds(sized.where(F.col("n") >= SHORTEST), "item_words", list(MASKS))
+    for mask in whole:
+        seeds = seeds.union(_seeds(short.where(F.col("n") == len(mask)), "item_words", [mask]))
+    seeds = seeds.select("item_id", "n", F.col("seed").alias("item_seed"), F.col("position").alias("item_position")).distinct()
     if seeds.limit(BROADCAST_SEEDS + 1).count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
     start = F.col("position") - F.col("item_position")
-    hits = (_seeds(docs.select("doc_id", tokens(F.col("text")).alias("words")), "words")
+    hits = (_seeds(docs.select("doc_id", tokens(F.col("text")).alias("words")), "words", [*MASKS, *whole])
             .join(seeds, F.col("seed") == F.col("item_seed"))
             .select("doc_id", "item_id", start.alias("start"),
                     F.slice("words", F.greatest(start, F.lit(0)) + 1, F.col("n") + F.least(start, F.lit(0))).alias("beside")))
@@ -78,8 +88,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_score: int = LEAST_SCORE)
     first = F.greatest(-F.col("start"), F.lit(0)) + 1
     pairs = F.zip_with("beside", F.slice("item_words", first, F.greatest(F.size("beside"), F.lit(0))),
                        lambda a, b: F.coalesce(a == b, F.lit(False)))
-    return (placed.join(items, "item_id").select("doc_id", "item_id", _score(pairs).alias("score"))
-            .where(F.col("score") >= least_score).groupBy("doc_id", "item_id").agg(F.max("score").alias("score")))
+    return (placed.join(items, "item_id").select("doc_id", "item_id", F.size("item_words").alias("n"), _score(pairs).alias("score"))
+            .where(F.col("score") >= F.least(F.lit(least_score), F.col("n"))).groupBy("doc_id", "item_id").agg(F.max("score").alias("score")))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,17 @@ def test_changed_words_at_any_place(spark):
     assert got == want and len(want) == len(texts)
 
 
+def test_short_items(spark):
+    items = [(n, prose(3000 + n, n)) for n in range(1, 12)] + [(20, "今天天气很好。我们去公园。"), (21, "!?")]
+    texts = [" ".join([prose(i, i % 4), t, prose(i + 50, 5)]) for i, (_, t) in enumerate(items)]
+    texts += [t for _, t in items] + [" ".join([*t.split()[:-1], "other"]) for _, t in items]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.score for r in leaks(documents(spark, texts), bench).collect()}
+    want = {(d, i): s for d, t in enumerate(texts) for i, x in items
+            if (s := by_hand(t, x)) >= min(10, len(re.findall(r"[^\W_]+", x))) and s}
+    assert got == want and {i for _, i in want} == {*range(1, 12), 20}
+
+
 def test_no_pattern_of_changed_words_escapes_the_masks():
     """Walks all patterns of equal and other tokens that no mask finds: none reaches the score."""
     masks = [int(m, 2) for m in MASKS]
