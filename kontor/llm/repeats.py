@@ -11,7 +11,9 @@ hash of the units it spans. Spark brings the runs of an anchor together:
 * a later run over the same units as an earlier one is a repeat as a whole;
 * the first runs of an anchor whose surroundings differ are compared window by
   window. Only these need their text, and their number follows the edges of
-  copied passages, not the copies.
+  copied passages, not the copies;
+* where these are too many for one task, as around a passage that a large part of
+  the documents has, Spark groups their single windows by hash instead.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ BASE, MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 SEGMENT = 1 << 20
 BLOCK_BYTES = 4 << 20
 PART_ROWS = 500
+# Units of differing runs that one task compares for one anchor.
+CROWDED_UNITS = 1 << 19
 RUN = "ord long, tie int, anchor long, body long, start int, n int, again boolean"
 
 _POWERS: dict[str, np.ndarray] = {}
@@ -89,6 +93,13 @@ def runs(values: np.ndarray, window: int, gram: int) -> Iterator[tuple[np.ndarra
                _recurs(hashes, least, window - gram + 1))
 
 
+def window_hashes(values: np.ndarray, window: int) -> np.ndarray:
+    """A hash of each window over ``values``, the same wherever the window stands."""
+    up, down = _powers(len(values) + 1)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * up[: len(values)])))
+    return mixed((sums[window:] - sums[:-window]) * down[: len(values) - window + 1]).view(np.int64)
+
+
 def identified(docs: DataFrame) -> DataFrame:
     """doc_id and text with (ord, tie), which order and name the documents: null
     ids come last, and only rows with equal id and text share both."""
@@ -131,9 +142,12 @@ def repeated_windows(
         "*", (first < F.struct("ord", "tie", *(["start"] if within else []))).alias("copy"))
     known = known.withColumn("differ", F.min("body").over(by_anchor) != F.max("body").over(by_anchor))
     inside = F.col("again") if within else F.lit(False)
+    units_of = F.when(~F.col("copy"), F.col("n").cast("long") + window - 1)
+    known = known.withColumn("crowded", F.coalesce(F.sum(units_of).over(by_anchor) > CROWDED_UNITS, F.lit(False)))
     marks = (known.where(F.col("copy") | F.col("differ") | inside).groupBy("ord", "tie").agg(
         F.collect_list(F.when(F.col("copy"), F.struct("start", "n"))).alias("copied"),
-        F.collect_list(F.when(~F.col("copy"), F.struct("anchor", "start", "n"))).alias("open"))
+        F.collect_list(F.when(~F.col("copy") & ~F.col("crowded"), F.struct("anchor", "start", "n"))).alias("open"),
+        F.collect_list(F.when(~F.col("copy") & F.col("crowded"), F.struct("start", "n"))).alias("single"))
         .checkpoint())
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,11 +170,46 @@ def repeated_windows(
     pieces = docs.join(marks.where(F.size("open") > 0).select("ord", "tie", "open"), ["ord", "tie"]).select(
         *docs.columns, "open").mapInArrow(fetch, "ord long, tie int, anchor long, start int, n int, piece binary")
     closer = (pieces.repartition("anchor").sortWithinPartitions("anchor")
-              .mapInArrow(match, "ord long, tie int, start int, n int")
-              .groupBy("ord", "tie").agg(F.collect_list(F.struct("start", "n")).alias("matched")))
+              .mapInArrow(match, "ord long, tie int, start int, n int"))
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in small_parts(batches):
+            columns: list[list[np.ndarray]] = [[] for _ in range(5)]
+            for order, tie, text, left in zip(b["ord"].to_pylist(), b["tie"].to_pylist(), b["text"], b["single"]):
+                values = units(text.as_py().encode("utf-8", "surrogatepass"))
+                spans = [(run["start"], run["n"]) for run in left.as_py()]
+                codes = np.concatenate([window_hashes(values[at : at + n + window - 1], window) for at, n in spans])
+                starts = np.concatenate([np.arange(at, at + n, dtype=np.int32) for at, n in spans])
+                by_code = np.lexsort((starts, codes))
+                codes, starts = codes[by_code], starts[by_code]
+                new = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+                # Inside a document, only the first place is new if later ones count as repeats.
+                sizes = np.ones(len(new), np.int32) if within else np.diff(np.append(new, len(codes))).astype(np.int32)
+                for c, x in zip(columns, (np.full(len(new), order), np.full(len(new), tie, np.int32), codes[new], sizes,
+                                          starts[new] if within else starts)):
+                    c.append(x)
+            if columns[0]:
+                order, tie, code, sizes, starts = map(np.concatenate, columns)
+                places = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(starts))
+                yield pa.RecordBatch.from_arrays([pa.array(order), pa.array(tie), places, pa.array(code)],
+                                                 ["ord", "tie", "starts", "code"])
+
     none = F.array().cast("array<struct<start:int,n:int>>")
-    return marks.select("ord", "tie", "copied").join(closer, ["ord", "tie"], "left").select(
-        "ord", "tie", F.concat("copied", F.coalesce("matched", none)).alias("spans"))
+    closer = closer.groupBy("ord", "tie").agg(F.collect_list(F.struct("start", "n")).alias("matched"))
+    spans = marks.select("ord", "tie", "copied", "single").join(closer, ["ord", "tie"], "left")
+    again = none
+    crowds = marks.where(F.size("single") > 0).select("ord", "tie", "single")
+    if not crowds.isEmpty():
+        # Each hash leaves one row, its first document; all other windows are repeats.
+        new = (docs.join(crowds, ["ord", "tie"]).select(*docs.columns, "single")
+               .mapInArrow(spell, "ord long, tie int, starts array<int>, code long")
+               .groupBy("code").agg(F.min(F.struct("ord", "tie", "starts")).alias("first"))
+               .groupBy("first.ord", "first.tie").agg(F.flatten(F.collect_list("first.starts")).alias("new")))
+        spans = spans.join(new, ["ord", "tie"], "left")
+        windows = F.flatten(F.transform("single", lambda s: F.sequence(s["start"], s["start"] + s["n"] - 1)))
+        again = F.transform(F.array_except(windows, F.coalesce("new", F.array().cast("array<int>"))),
+                            lambda s: F.struct(s.alias("start"), F.lit(1).alias("n")))
+    return spans.select("ord", "tie", F.concat("copied", F.coalesce("matched", none), again).alias("spans"))
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

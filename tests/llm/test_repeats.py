@@ -4,8 +4,10 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 
+from kontor.llm import phrases, repeats, suffixes
 from kontor.llm.phrases import remove_repeated_phrases
 from kontor.llm.suffixes import long_prefixes, remove_repeated_bytes, suffix_array
 from tests.llm.helpers import documents, odd_documents, prose
@@ -77,6 +79,28 @@ def test_repeated_words_equal_brute_force(spark):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in rows} == dict(enumerate(removed_words(texts, 13)))
 
 
+@pytest.mark.parametrize("module", [suffixes, phrases])
+def test_passage_with_other_text_around_in_every_document(spark, monkeypatch, module):
+    """No task compares more than the set amount for one anchor, and results stay."""
+    monkeypatch.setattr(repeats, "CROWDED_UNITS", 3000, raising=False)
+    locate = module.locate
+
+    def bounded(window, pieces):
+        sizes = pieces.append_column("size", pc.binary_length(pieces["piece"])).group_by("anchor").aggregate([("size", "sum")])
+        assert max(sizes["size_sum"].to_pylist(), default=0) <= 60_000
+        return locate(window, pieces)
+
+    monkeypatch.setattr(module, "locate", bounded)
+    passage = prose(7, 40)
+    texts = [f"{prose(i, 25)} {passage} {prose(i + 1000, 25)}" for i in range(800)] + made_up_texts()
+    if module is suffixes:
+        rows = remove_repeated_bytes(documents(spark, texts)).collect()
+        assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows} == dict(enumerate(removed_bytes(texts, 100)))
+    else:
+        rows = remove_repeated_phrases(documents(spark, texts)).collect()
+        assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in rows} == dict(enumerate(removed_words(texts, 13)))
+
+
 def test_short_stretches_of_one_unit(spark):
     texts = ["x" * 150, "Eran. " * 27]
     for i, size in enumerate(range(101, 182, 2)):
