@@ -85,15 +85,15 @@ def fit(x: np.ndarray, grades: np.ndarray, n_grades: int) -> tuple[np.ndarray, n
 
 
 def rate(docs: DataFrame, ratings: DataFrame, n_grades: int = 3, accept_from: int = 1, least_chance: float = 0.5,
-         most_rows: int = 10_000) -> DataFrame:
-    """doc_id, expected_grade, tail_chance and accepted for every row of ``docs``.
+         most_rows: int = 10_000, key: str = "doc_id") -> DataFrame:
+    """``key``, expected_grade, tail_chance and accepted for every row of ``docs``.
 
     ``ratings`` holds doc_id and grade (0 to n_grades - 1; others and nulls are
     left out); at most ``most_rows`` of them are used. ``tail_chance`` is the
     chance of at least ``accept_from``, and a document is accepted if it reaches
     ``least_chance``. Null and empty texts are scored like any other, by the
     thresholds alone. Without usable ratings every document is accepted, with a
-    null grade and chance.
+    null grade and chance. ``key`` is the long column that names the rows in the result.
     """
     ship_package(docs.sparkSession)
 
@@ -105,7 +105,7 @@ def rate(docs: DataFrame, ratings: DataFrame, n_grades: int = 3, accept_from: in
     usable = ratings.where(F.col("grade").between(0, n_grades - 1)).select("doc_id", "grade")
     sample = labelled_sample(docs, usable, most_rows).mapInArrow(describe, "x binary, grade int").toArrow()
     if not len(sample):
-        return docs.select("doc_id", F.lit(None).cast("double").alias("expected_grade"),
+        return docs.select(key, F.lit(None).cast("double").alias("expected_grade"),
                            F.lit(None).cast("double").alias("tail_chance"), F.lit(True).alias("accepted"))
     x = np.frombuffer(b"".join(sample["x"].to_pylist()), np.float32).reshape(len(sample), -1)
     weights, thresholds = fit(x, sample["grade"].to_numpy(), n_grades)
@@ -115,10 +115,10 @@ def rate(docs: DataFrame, ratings: DataFrame, n_grades: int = 3, accept_from: in
             scores = np.fromiter((features(t.as_py()) @ weights for t in b["text"]), np.float64, b.num_rows)
             above = _above(scores, thresholds)
             yield pa.RecordBatch.from_arrays(
-                [b["doc_id"].cast(pa.int64()), pa.array(above.sum(axis=1)), pa.array(above[:, accept_from - 1])],
-                ["doc_id", "expected_grade", "tail_chance"])
+                [b[key].cast(pa.int64()), pa.array(above.sum(axis=1)), pa.array(above[:, accept_from - 1])],
+                [key, "expected_grade", "tail_chance"])
 
-    return (docs.select("doc_id", "text").mapInArrow(score, "doc_id long, expected_grade double, tail_chance double")
+    return (docs.select(key, "text").mapInArrow(score, f"{key} long, expected_grade double, tail_chance double")
             .withColumn("accepted", F.col("tail_chance") >= least_chance))
 
 

@@ -29,7 +29,6 @@ from kontor.session import checkpoint_root, ship_package
 
 BITS = 64
 SEED = 42
-LAST_ID = (1 << 63) - 1
 
 
 def fingerprint(text: str | None, shingle: int = 4) -> int:
@@ -109,7 +108,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, segmen
     """
     checkpoint_root(docs.sparkSession)
     marked = fingerprints(docs, shingle).checkpoint()
-    nodes = marked.groupBy("fp").agg(F.min(F.coalesce("doc_id", F.lit(LAST_ID))).alias("id")).checkpoint()
+    # Fingerprints name the nodes: ids may be missing or repeated.
+    nodes = marked.groupBy("fp").agg(F.min("doc_id").alias("first")).withColumn("id", F.col("fp")).checkpoint()
 
     stored = nodes.select("id", "fp", _lookups(F.col("fp"), segments, distance, probe=False).alias("at"))
     stored = stored.select("id", "fp", "at.segment", "at.value")
@@ -131,9 +131,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, segmen
     across = links.select(F.col("a.component").alias("key"), F.col("b.component").alias("item")).distinct()
     joined = _merge(grouped.select(F.col("component").alias("id")).distinct(), across)
     final = grouped.join(joined.select(F.col("id").alias("component"), F.col("component").alias("root")), "component")
-    return marked.join(final.select("fp", "root"), "fp").select(
+    smallest = final.groupBy("root").agg(F.min("first").alias("component_id"))
+    return marked.join(final.join(smallest, "root").select("fp", "component_id"), "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"),
-        F.nullif("root", F.lit(LAST_ID)).alias("component_id"))
+        "component_id")
 
 
 def _merge(nodes: DataFrame, links: DataFrame) -> DataFrame:

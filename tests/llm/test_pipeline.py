@@ -27,6 +27,23 @@ def test_each_stage_drops_what_it_should(spark, tmp_path):
     assert {r.doc_id for r in packed.select("doc_id").collect()} == kept["benchmark_leaks"]
 
 
+def test_rows_without_an_id_or_with_a_repeated_one(spark, tmp_path):
+    folder = str(tmp_path)
+    leak = prose(77, 30)
+    rows = [(1, prose(1, 60)), (1, prose(1, 60)), (2, prose(2, 50)), (2, leak), (None, leak), (None, prose(3, 40)),
+            (None, prose(3, 40)), (None, prose(1, 60)), (4, prose(4, 55))]
+    spark.createDataFrame([(i, t, "en", "s", None, 1, "x", -1, None) for i, t in rows], SCHEMA).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, folder).checkpoint()
+    want = [(1, prose(1, 60)), (2, prose(2, 50)), (4, prose(4, 55)), (None, prose(3, 40))]
+    assert sorted(((r.doc_id, r.text) for r in docs.collect()), key=str) == sorted(want, key=str)
+    packed = corpus_pipeline.run(spark, folder).where("start = 0").collect()
+    assert sorted((r.doc_id for r in packed), key=str) == [1, 2, 4, None]
+
+
 def test_odd_rows_pass_through(spark, tmp_path):
     folder = str(tmp_path)
     odd_documents(spark).write.parquet(f"{folder}/documents.parquet")

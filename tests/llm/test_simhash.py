@@ -36,6 +36,20 @@ def test_components_equal_brute_force(spark):
         assert {r.doc_id: r.component_id for r in got} == groups_by_hand(fps, distance)
 
 
+def test_missing_and_repeated_ids_link_nothing(spark):
+    texts = [prose(1, 60), prose(2, 60)]
+    rows = [(1, texts[0]), (2, texts[1]), (None, texts[0] + " end"), (None, texts[1] + " end"),
+            (3, prose(3, 60)), (3, prose(4, 60)), (5, prose(3, 60) + " end"), (6, prose(4, 60) + " end")]
+    got = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), distance=12, segments=4).collect()
+    assert {r.doc_id: r.component_id for r in got if r.doc_id in (1, 2)} == {1: 1, 2: 2}
+    fps = [by_hand(t) for _, t in rows]
+    for r in got:
+        root = {int(r.fingerprint, 16)}
+        while more := {b for b in fps if any((a ^ b).bit_count() <= 12 for a in root)} - root:
+            root |= more
+        assert r.component_id == min((i for (i, _), f in zip(rows, fps) if f in root and i is not None), default=None)
+
+
 def test_odd_rows(spark):
     rows = simhash.near_duplicates(odd_documents(spark)).collect()
     found = {r.doc_id: r.component_id for r in rows}
