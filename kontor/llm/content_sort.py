@@ -15,7 +15,7 @@ rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kontor.session import checkpoint_root
@@ -32,6 +32,23 @@ def normalised(text: F.Column) -> F.Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, " ")
 
 
+def _dealt(docs: DataFrame, slices: int, *columns: Column) -> DataFrame:
+    """``columns`` of ``docs`` with the normalised text as _content, in ranges of (_head, _slice)."""
+    # The beginning of a text only tells where its row goes; what is equal is
+    # decided on whole texts.
+    hint = F.xxhash64(normalised(F.substring("text", 1, HEAD_CHARS)))
+    frequent = (docs.groupBy(hint.alias("hint")).count().where(F.col("count") >= HOT_ROWS)
+                .orderBy(F.desc("count"), "hint").limit(MOST_HOT).collect())
+    hot = [r["hint"] for r in frequent]
+    piece = F.pmod(F.xxhash64("doc_id"), F.lit(slices)) + 1
+    rows = docs.select(*columns, normalised(F.col("text")).alias("_content"),
+                       (F.when(hint.isin(hot), piece).otherwise(0) if hot else F.lit(0)).cast("int").alias("_slice"))
+    return rows.withColumn("_head", F.substring("_content", 1, HEAD_CHARS)).repartitionByRange("_head", "_slice")
+
+
+EQUAL = ("_head", "_slice", "_content")
+
+
 def content_groups(docs: DataFrame, slices: int = 64) -> DataFrame:
     """One row per input row: doc_id, keep_id, group_size, kept, text_sha256.
 
@@ -40,21 +57,9 @@ def content_groups(docs: DataFrame, slices: int = 64) -> DataFrame:
     the smallest ``doc_id`` are all marked kept. An empty table gives no rows.
     """
     checkpoint_root(docs.sparkSession)
-    # The beginning of a text only tells where its row goes; what is equal is
-    # decided on whole texts.
-    hint = F.xxhash64(normalised(F.substring("text", 1, HEAD_CHARS)))
-    frequent = (docs.groupBy(hint.alias("hint")).count().where(F.col("count") >= HOT_ROWS)
-                .orderBy(F.desc("count"), "hint").limit(MOST_HOT).collect())
-    hot = [r["hint"] for r in frequent]
-    piece = F.pmod(F.xxhash64("doc_id"), F.lit(slices)) if hot else F.lit(0)
-    rows = docs.select(
-        "doc_id", normalised(F.col("text")).alias("content"),
-        F.when(hint.isin(hot), piece).otherwise(0).cast("int").alias("slice"))
-    rows = rows.withColumn("head", F.substring("content", 1, HEAD_CHARS))
-    in_order = Window.partitionBy("head", "slice", "content").orderBy(F.asc_nulls_last("doc_id"))
-    walked = (rows.repartitionByRange("head", "slice")
-              .select("doc_id", F.first("doc_id").over(in_order).alias("smallest"),
-                      F.sha2("content", 256).alias("text_sha256"))
+    walked = (_dealt(docs, slices, F.col("doc_id"))
+              .select("doc_id", F.first("doc_id").over(Window.partitionBy(*EQUAL).orderBy(F.asc_nulls_last("doc_id"))).alias("smallest"),
+                      F.sha2("_content", 256).alias("text_sha256"))
               .checkpoint())
     groups = walked.groupBy("text_sha256").agg(
         F.min("smallest").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
@@ -62,6 +67,18 @@ def content_groups(docs: DataFrame, slices: int = 64) -> DataFrame:
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
+def first_copies(docs: DataFrame, slices: int = 64) -> DataFrame:
+    """The rows of ``docs`` that stay: of each text the one with the smallest ``doc_id``, missing ids
+    last. Of rows that repeat that id, one stays."""
+    smallest_first = F.asc_nulls_last("_row.doc_id")
+    firsts = (_dealt(docs, slices, F.struct(*docs.columns).alias("_row"))
+              .withColumn("_nth", F.row_number().over(Window.partitionBy(*EQUAL).orderBy(smallest_first))).where("_nth = 1"))
+    # A sliced text has left one row in each slice at most.
+    sliced = (firsts.where("_slice > 0")
+              .withColumn("_nth", F.row_number().over(Window.partitionBy("_content").orderBy(smallest_first))).where("_nth = 1"))
+    return firsts.where("_slice = 0").union(sliced).select("_row.*")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays."""
     return content_groups(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))

@@ -1,11 +1,16 @@
-"""A bounded sample of labelled documents for fitting a classifier."""
+"""Names of texts, and a bounded sample of labelled documents for fitting a classifier."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def digest(text: Column) -> Column:
+    """Names a text; null counts as empty."""
+    return F.sha2(F.coalesce(text, F.lit("")), 256)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, most_rows: int) -> DataFrame:
     """``docs`` joined with at most ``most_rows`` rows of ``labels``.
 

@@ -4,20 +4,20 @@ Encoding starts from single characters. An agenda holds every pair of adjacent
 symbols that the vocabulary knows as one piece, best score first and leftmost
 first among equals; the best pair becomes one symbol and offers itself to its new
 neighbours, until no pair is left. Characters outside the vocabulary become their
-UTF-8 bytes. No piece continues over the start of a word, so words are encoded on
-their own and remembered. Each Arrow batch is held against the sentencepiece library,
-which also normalises the texts and decodes the ids.
+UTF-8 bytes. No piece joins two words, or letters and marks, so these are encoded on
+their own and remembered. Whatever a batch of texts brings that is new is held
+against the sentencepiece library, which also decodes the ids.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from itertools import chain
 from operator import add
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,25 +26,20 @@ from kontor.llm.repeats import small_parts
 from kontor.session import ship_package
 
 BLANK = "▁"  # stands for a space inside pieces
+# Latin letters and ASCII marks never share a piece; other characters may join either. A word is any
+# blanks with the letters or the marks after them, or with all up to the next blank where others follow.
+LETTERS, MARKS = r"A-Za-zÀ-ɏ", r"\x00-\x40\x5b-\x60\x7b-\x7f"
+WORDS = re.compile(f"{BLANK}*+(?:[{LETTERS}]++(?![^{BLANK}{MARKS}])|[{MARKS}]++(?![^{BLANK}{LETTERS}])|[^{BLANK}]++)|{BLANK}++")
+JOINS_WORDS = re.compile(f"[^{BLANK}]{BLANK}|[{LETTERS}][{MARKS}]|[{MARKS}][{LETTERS}]|\n")
 # Characters of words remembered per worker; bounds memory only.
 MOST_CHARACTERS = 8_000_000
+# Words held against the library at once; it takes longer over long texts.
+LINES = 50
 MERGE_TYPE, NORMAL, USER_DEFINED, UNUSED = 2, 1, 4, 5
 
 
-class _Remembered(dict):
-    """Ids by word, found on first use."""
-
-    def __init__(self, find: Callable[[str], list[int]]):
-        self.find, self.held = find, 0
-
-    def __missing__(self, word: str) -> list[int]:
-        self.held += len(word)
-        self[word] = found = self.find(word)
-        return found
-
-
 class PieceEncoder:
-    """Encodes and decodes with the vocabulary of one model file."""
+    """Encodes with the vocabulary of one model file, texts as they are but for their spaces."""
 
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
@@ -52,56 +47,68 @@ class PieceEncoder:
         with open(path, "rb") as file:
             data = file.read()
         model = sentencepiece_model_pb2.ModelProto.FromString(data)
-        kinds = {p.type for p in model.pieces}
-        if model.trainer_spec.model_type != MERGE_TYPE or kinds & {USER_DEFINED, UNUSED}:
-            raise ValueError(f"{path}: only merge-type vocabularies without user-defined or unused pieces are read")
-        self.library = SentencePieceProcessor(model_proto=data)
-        self.ids = {p.piece: i for i, p in enumerate(model.pieces) if p.type == NORMAL}
+        spaces = model.normalizer_spec
+        self.ids = {p.piece: np.int32(i).tobytes() for i, p in enumerate(model.pieces) if p.type == NORMAL}
         self.costs = {p.piece: -p.score for p in model.pieces if p.type == NORMAL}
-        self.unknown = self.library.unk_id()
-        self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)] if model.trainer_spec.byte_fallback else None
-        across = any(re.search(f"[^{BLANK}]{BLANK}", piece) for piece in self.ids)
-        self.words = re.compile("(?s).+" if across or self.bytes is None else f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
-        self.known = _Remembered(self.ids_of)
+        if (model.trainer_spec.model_type != MERGE_TYPE or not model.trainer_spec.byte_fallback
+                or {p.type for p in model.pieces} & {USER_DEFINED, UNUSED} or any(map(JOINS_WORDS.search, self.ids))
+                or spaces.precompiled_charsmap or spaces.remove_extra_whitespaces or not spaces.add_dummy_prefix):
+            raise ValueError(f"{path}: needs a merge-type vocabulary with byte pieces that leaves texts as they are "
+                             "and keeps words apart")
+        self.library = SentencePieceProcessor(model_proto=data)
+        self.bytes = [np.int32(self.library.piece_to_id(f"<0x{b:02X}>")).tobytes() for b in range(256)]
+        self.known: dict[str, bytes] = {}
+        self.doubtful: set[str] = set()
+        self.held = 0
 
     def merged(self, word: str) -> list[str]:
         """The pieces of ``word``."""
-        symbols, cost_of = list(word), self.costs.get
+        symbols, costs = list(word), self.costs
         last = len(symbols)
         before, after = list(range(-1, last - 1)), list(range(1, last + 1))
-        agenda = [(cost, i, i + 1, piece) for i, piece in enumerate(map(add, symbols, symbols[1:]))
-                  if (cost := cost_of(piece)) is not None]
+        agenda = [(costs[piece], i, i + 1, piece) for i, piece in enumerate(map(add, symbols, symbols[1:])) if piece in costs]
         heapify(agenda)
         while agenda:
             _, left, right, piece = heappop(agenda)
             # A symbol that has been merged since no longer gives this piece.
-            if not symbols[left] or not symbols[right] or symbols[left] + symbols[right] != piece:
+            if symbols[left] + symbols[right] != piece:
                 continue
             symbols[left], symbols[right] = piece, ""
-            after[left] = after[right]
-            if after[right] < last:
-                before[after[right]] = left
-            for a, b in ((before[left], left), (left, after[left])):
-                if a >= 0 and b < last and (cost := cost_of(symbols[a] + symbols[b])) is not None:
-                    heappush(agenda, (cost, a, b, symbols[a] + symbols[b]))
+            follows, precedes = after[right], before[left]
+            after[left] = follows
+            if follows < last:
+                before[follows] = left
+                if (longer := piece + symbols[follows]) in costs:
+                    heappush(agenda, (costs[longer], left, follows, longer))
+            if precedes >= 0 and (longer := symbols[precedes] + piece) in costs:
+                heappush(agenda, (costs[longer], precedes, left, longer))
         return [s for s in symbols if s]
 
-    def ids_of(self, word: str) -> list[int]:
-        found: list[int] = []
-        for piece in self.merged(word):
-            if piece in self.ids:
-                found.append(self.ids[piece])
-            elif self.bytes:
-                found += [self.bytes[b] for b in piece.encode()]
-            elif found[-1:] != [self.unknown]:
-                found.append(self.unknown)
-        return found
-
-    def encode(self, text: str) -> list[int]:
-        words = self.words.findall(self.library.normalize(text))
-        if self.known.held > MOST_CHARACTERS:
-            self.known = _Remembered(self.ids_of)
-        return list(chain.from_iterable(map(self.known.__getitem__, words)))
+    def _same_as_library(self, words: list[str]) -> bool:
+        """Whether the library gives the remembered ids for ``words``, each on a line of its own."""
+        line = self.bytes[ord("\n")]
+        own = self.ids[BLANK] + line + line.join([self.known[w] for w in words])
+        return np.frombuffer(own, np.int32).tolist() == self.library.encode("\n" + "\n".join(words))
+
+    def _learn(self, words: list[str]) -> None:
+        self.held += sum(map(len, words))
+        for word in words:
+            self.known[word] = b"".join([self.ids.get(p) or b"".join([self.bytes[b] for b in p.encode()]) for p in self.merged(word)])
+        for i in range(0, len(words), LINES):
+            if not self._same_as_library(words[i : i + LINES]):
+                self.doubtful.update(w for w in words[i : i + LINES] if not self._same_as_library([w]))
+
+    def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, bool]]:
+        """The ids of each text, and whether the library agrees with them."""
+        cut = [WORDS.findall(BLANK + text.replace(" ", BLANK)) if text else [] for text in texts]
+        words = set().union(*cut)
+        new = words.difference(self.known)
+        if self.held + sum(map(len, new)) > MOST_CHARACTERS:
+            self.known, self.doubtful, self.held, new = {}, set(), 0, words
+        self._learn(list(new))
+        for found in cut:
+            yield (np.frombuffer(b"".join(map(self.known.__getitem__, found)), np.int32),
+                   not self.doubtful or self.doubtful.isdisjoint(found))
 
 
 _ENCODERS: dict[str, PieceEncoder] = {}
@@ -119,7 +126,7 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
 
     ``ids`` is the text in pieces of the vocabulary file ``model``, without begin or
     end ids, and ``decoded`` the text that these ids give back. ``agrees`` tells
-    whether the sentencepiece library finds the same ids. Null counts as an empty
+    whether the sentencepiece library finds the same ids for all its words. Null counts as an empty
     text, which has no ids; ids of documents may be missing or repeated. ``model``
     must be readable on every executor.
     """
@@ -128,19 +135,13 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(model)
         for b in small_parts(batches):
-            ids, decoded, agrees = [], [], []
-            for text in b["text"]:
-                text = text.as_py() or ""
-                found = coder.encode(text)
-                agrees.append(found == coder.library.encode(text))
-                decoded.append(coder.library.decode(found))
-                ids.append(pa.array(found, pa.int32()))
-            ends = [0]
-            for found in ids:
-                ends.append(ends[-1] + len(found))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays(ids or [pa.array([], pa.int32())]))
-            yield pa.RecordBatch.from_arrays([b["doc_id"].cast(pa.int64()), lists, pa.array(decoded, pa.string()),
-                                              pa.array(agrees, pa.bool_())], ["doc_id", "ids", "decoded", "agrees"])
+            if b.num_rows:
+                ids, agrees = zip(*coder.encode([text or "" for text in b["text"].to_pylist()]))
+                ends = np.cumsum([0, *map(len, ids)])
+                yield pa.RecordBatch.from_arrays(
+                    [b["doc_id"].cast(pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids))),
+                     pa.array([coder.library.decode(found.tolist()) for found in ids], pa.string()), pa.array(agrees)],
+                    ["doc_id", "ids", "decoded", "agrees"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, decoded string, agrees boolean")
 

@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kontor.llm.labelled import digest
 from kontor.operators.graph import components
 from kontor.session import checkpoint_root, ship_package
 
@@ -50,16 +51,17 @@ def fingerprint(text: str | None, shingle: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """(doc_id, fp) for every row; fp is the fingerprint as a signed long."""
+    """(doc_id, fp, text_sha256) for every row; fp is the fingerprint as a signed long."""
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             fps = np.fromiter((fingerprint(t.as_py(), shingle) for t in b["text"]), np.uint64, b.num_rows)
-            yield pa.RecordBatch.from_arrays([b["doc_id"].cast(pa.int64()), pa.array(fps.view(np.int64))],
-                                             ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([b["doc_id"].cast(pa.int64()), pa.array(fps.view(np.int64)), b["text_sha256"]],
+                                             ["doc_id", "fp", "text_sha256"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, fp long")
+    return docs.select("doc_id", "text", digest(F.col("text")).alias("text_sha256")).mapInArrow(
+        run, "doc_id long, fp long, text_sha256 string")
 
 
 def _segments(segments: int) -> list[tuple[int, int]]:
@@ -96,11 +98,12 @@ def _lookups(fp: F.Column, segments: int, distance: int, probe: bool) -> F.Colum
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, segments: int = 3,
                     hubs: int = 4) -> DataFrame:
-    """doc_id, fingerprint (16 hex digits) and component_id for every row.
+    """doc_id, fingerprint (16 hex digits), component_id, text_sha256 and component for every row.
 
     Texts whose fingerprints differ in at most ``distance`` bits are linked;
     ``component_id`` is the smallest ``doc_id`` reachable over links, the row's
-    own included. Texts without words share fingerprint zero and are linked like
+    own included, and ``component`` a number that names the component even if all ids in it
+    are missing. Texts without words share fingerprint zero and are linked like
     any other. Rows with a null ``doc_id`` take part; a component of only such
     rows has a null id. Fewer ``segments`` mean more lookups and fewer false
     candidates: log2 of the number of distinct texts should stay near the width
@@ -132,9 +135,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, segmen
     joined = _merge(grouped.select(F.col("component").alias("id")).distinct(), across)
     final = grouped.join(joined.select(F.col("id").alias("component"), F.col("component").alias("root")), "component")
     smallest = final.groupBy("root").agg(F.min("first").alias("component_id"))
-    return marked.join(final.join(smallest, "root").select("fp", "component_id"), "fp").select(
+    return marked.join(final.join(smallest, "root").select("fp", "component_id", "root"), "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"),
-        "component_id")
+        "component_id", "text_sha256", F.col("root").alias("component"))
+
+
+def later_near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+    """``text_sha256`` of all texts but the one of each component whose row has the smallest
+    ``doc_id`` (missing ids last)."""
+    found = near_duplicates(docs, shingle, distance).select(
+        "component", F.struct(F.col("doc_id").isNull(), "doc_id", "text_sha256").alias("at"))
+    first = found.groupBy("component").agg(F.min("at").alias("first"))
+    return found.join(first, "component").where(F.col("at.text_sha256") != F.col("first.text_sha256")).select(
+        "at.text_sha256").distinct()
 
 
 def _merge(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -148,4 +161,4 @@ def _merge(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with fingerprint and near-duplicate component: shingles of
     four words, up to four differing bits."""
-    return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet")).select("doc_id", "fingerprint", "component_id")

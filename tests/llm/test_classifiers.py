@@ -1,12 +1,21 @@
 """Held-out accuracy of the two text classifiers on made-up texts."""
 
+import os
 import zlib
 
-from kontor.llm.ratings import rate
+import pytest
+from pyspark.sql import functions as F
+
+from kontor.llm.ratings import graded, rate
 from kontor.llm.toxicity import score_toxicity
 from tests.llm.helpers import documents, odd_documents, prose
 
 
+@pytest.fixture
+def data_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 def test_quality_grades_are_told_apart(spark):
     kinds = (lambda t: t.upper().replace(" ", "!! "), lambda t: t.replace(" ", " | "), lambda t: t.replace(" ", ". "))
     texts = [kinds[i % 3](prose(i, 40)) for i in range(600)]
@@ -18,6 +27,15 @@ def test_quality_grades_are_told_apart(spark):
     assert sum(round(r.expected_grade) == i % 3 for i, r in rows.items() if i >= 300) >= 0.9 * 300
 
 
+def test_every_grade_of_stored_labels_is_found(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    grades = graded(spark.read.parquet(f"{data_dir}/labels.parquet")).where("grade is not null")
+    held_out = F.pmod(F.hash("doc_id"), F.lit(5)) == 0
+    found = rate(docs, grades.where(~held_out)).withColumnRenamed("grade", "found").join(grades.where(held_out), "doc_id")
+    right = {r.grade: r.right for r in found.groupBy("grade").agg(F.avg((F.col("found") == F.col("grade")).cast("int")).alias("right")).collect()}
+    assert right[0] >= 0.9 and right[1] >= 0.7 and right[2] >= 0.95
+
+
 def test_toxic_texts_are_found_without_their_labels(spark):
     insults = ("idiot", "scum", "moron", "zugrak", "zugrol", "zugrim")  # the last three stand for an unknown language
     texts = [prose(i, 60) + (f" {insults[i // 4 % 6]} " if i % 4 == 0 else " ") + prose(i + 5000, 60) for i in range(1200)]

@@ -77,6 +77,16 @@ def test_no_pattern_of_changed_words_escapes_the_masks():
                 todo.append((bits, points))
 
 
+def test_rows_stand_for_themselves_whatever_their_id(spark):
+    item = prose(1, 20)
+    rows = [(1, " ".join(item.split()[:12])), (1, "before " + item), (None, item), (None, item), (None, prose(2, 20)), (2, prose(3, 20))]
+    want = sorted([(1, None, 12), (1, None, 20), (1, 7, 12), (1, 7, 20), *[(None, None, 20)] * 2, *[(None, 7, 20)] * 2], key=str)
+    bench = spark.createDataFrame([(None, item), (7, item), (None, prose(9, 20))], "item_id long, text string")
+    for order in (rows, rows[::-1]):
+        docs = spark.createDataFrame(order, "doc_id long, text string").coalesce(1)
+        assert sorted(map(tuple, leaks(docs, bench).collect()), key=str) == want
+
+
 def test_odd_rows(spark):
     bench = spark.createDataFrame(ITEMS + [(60, "lorem ipsum dolor " * 5)], "item_id long, text string")
     assert [(r.doc_id, r.item_id) for r in leaks(odd_documents(spark), bench).collect()] == [(9, 60)]

@@ -19,15 +19,22 @@ def test_same_pieces_as_the_library(library):
     own = PieceEncoder(MODEL)
     texts = ["", " ", "▁", "▁▁x", "x" * 3000, " " * 2000, "abab" * 900, "a\x00b", "<s> </s><unk><0x0A>", "tab\tline\r\n",
              "漢字 🎉 é ﻿", "don't  stop now ", *(prose(seed, 300) for seed in range(5))]
-    for text in texts:
-        assert own.encode(text) == library.encode(text)
+    for text, (ids, agrees) in zip(texts, own.encode(texts), strict=True):
+        assert ids.tolist() == library.encode(text) and agrees
 
 
 def test_a_full_memory_changes_nothing(monkeypatch, library):
     monkeypatch.setattr("kontor.llm.pieces.MOST_CHARACTERS", 50)
     own = PieceEncoder(MODEL)
     for seed in range(5):
-        assert own.encode(prose(seed, 40)) == library.encode(prose(seed, 40))
+        [(ids, _)] = own.encode([prose(seed, 40)])
+        assert ids.tolist() == library.encode(prose(seed, 40))
+
+
+def test_differences_from_the_library_show(monkeypatch):
+    monkeypatch.setattr(PieceEncoder, "merged", lambda self, word: list(word))
+    own = PieceEncoder(MODEL)
+    assert [agrees for _, agrees in own.encode(["with words", "Ъ", ""])] == [False, True, True]
 
 
 def test_every_row_comes_back(spark, library):

@@ -44,6 +44,13 @@ def test_rows_without_an_id_or_with_a_repeated_one(spark, tmp_path):
     assert sorted((r.doc_id for r in packed), key=str) == [1, 2, 4, None]
 
 
+def test_short_benchmark_items_only_take_documents_they_make_up(spark, tmp_path):
+    folder = str(tmp_path)
+    docs = spark.createDataFrame([(1, "What is the capital?"), (2, prose(2, 40) + " the " + prose(3, 9)), (3, "The")], "doc_id long, text string")
+    spark.createDataFrame([(1, "the"), (2, "what is the capital")], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    assert [r.doc_id for r in corpus_pipeline.drop_leaks(spark, docs, folder).collect()] == [2]
+
+
 def test_odd_rows_pass_through(spark, tmp_path):
     folder = str(tmp_path)
     odd_documents(spark).write.parquet(f"{folder}/documents.parquet")
