@@ -2,9 +2,9 @@
 
 Poor documents go first, then exact copies, near copies and documents that
 repeat benchmark items; what is left is packed. Every stage reads what the one
-before it kept, stored as Parquet, so a stage can be run again on its own. Every
-row has a number of its own, by which stages link and remove rows, so missing and
-repeated ids do no harm; ``doc_id`` gives the order.
+before it kept, stored as Parquet, so a stage can be run again on its own. Stages decide
+by a document's text, so missing and repeated ids do no harm; among copies, the
+smallest ``doc_id`` stays.
 """
 
 from __future__ import annotations
@@ -13,57 +13,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontor.llm import content_sort, decontaminate, packing, ratings, simhash
-from kontor.session import materialize, scratch_dir
+from kontor.llm.labelled import digest
+from kontor.session import scratch_dir
 
 
-ROW = "corpus_row"
-
-
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with ROW: unique numbers in the order of ``doc_id``, null ids last."""
-    if ROW in docs.columns:
-        return docs
-    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    return materialize(docs.repartitionByRange(*order).sortWithinPartitions(*order)
-                       .withColumn(ROW, F.monotonically_increasing_id()), "rows")
-
-
-def _by_row(docs: DataFrame) -> DataFrame:
-    """The texts with their row numbers as ids."""
-    return docs.select(F.col(ROW).alias("doc_id"), "text")
-
-
-def _without(docs: DataFrame, rejected: DataFrame, columns: list[str]) -> DataFrame:
-    """``docs``, these columns, but for the rejected row numbers."""
-    return docs.join(rejected.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(columns)
+def _without(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``docs`` but for those whose text has its digest in ``texts``."""
+    named = docs.select(F.struct(*docs.columns).alias("row"), digest(F.col("text")).alias("text_sha256"))
+    return named.join(texts.select("text_sha256").distinct(), "text_sha256", "left_anti").select("row.*")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality model, fitted on the labelled ones, accepts."""
-    rows = _numbered(docs)
-    grades = ratings.graded(spark.read.parquet(f"{data_dir}/labels.parquet"))
-    poor = ratings.rate(rows, grades, key=ROW).where(~F.col("accepted"))
-    return _without(rows, poor.withColumnRenamed(ROW, "doc_id"), docs.columns)
+    above = ratings.chances(docs, ratings.graded(spark.read.parquet(f"{data_dir}/labels.parquet")))
+    return docs.where(ratings.accepted(above(F.col("text"))))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first document of each text."""
-    rows = _numbered(docs)
-    return _without(rows, content_sort.content_groups(_by_row(rows)).where(~F.col("kept")), docs.columns)
+    return content_sort.first_copies(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first document of each near-duplicate component."""
-    rows = _numbered(docs)
-    groups = simhash.near_duplicates(_by_row(rows), shingle=4, distance=4)
-    return _without(rows, groups.where(F.col("component_id") != F.col("doc_id")), docs.columns)
+    return _without(docs, simhash.later_near_copies(docs, shingle=4, distance=4))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that repeat no benchmark item."""
-    rows = _numbered(docs)
-    found = decontaminate.leaks(_by_row(rows), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return _without(rows, found, docs.columns)
+    """Documents that repeat no benchmark item. Very short items stand in many clean documents, so these only
+    count where nothing else is in the document."""
+    found = decontaminate.leaked_texts(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return _without(docs, found.where(F.col("whole") | (F.col("score") >= decontaminate.LEAST_SCORE)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -83,7 +63,7 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the documents of ``data_dir``; the last one's result."""
     folder = scratch_dir(spark, "corpus")
-    docs = _numbered(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES:
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
