@@ -1,19 +1,13 @@
 """Keeping the customer master current from arriving change files.
 
-``CustomerChangeStream`` reads change files with Structured Streaming and
-applies each micro-batch with ``foreachBatch``:
-
-* State is a table with one row per key: the current values, the winning
-  change's (seq, change_id), a delete tombstone, and the block flag of the key
-  in the base extract. A change wins only with a higher (seq, change_id), so
-  applying batches is commutative and idempotent: a late change with a lower
-  seq never overrides, a delete is remembered against older changes, and a
-  replayed or redelivered change has no further effect.
-* Every batch writes a complete new state version into ``<table>/v=<batch>``,
-  derived from the newest complete version before it. A batch replayed after
-  a failure rewrites its own version from the same input, so it cannot apply
-  twice; progress is committed by Spark's checkpoint only after the write.
-* The base extract is loaded into version ``v=-1`` on the first run only.
+``CustomerChangeStream`` reads change files with Structured Streaming and adds each
+micro-batch to a ``ChangeLogTable``, so that a batch writes about as many rows as it has
+changes. A row keeps the winning change's (seq, change_id), a delete marker and the
+block flag of the first extract. The highest (seq, change_id) wins, and of one change
+delivered several times the first delivery. Merging is therefore the same in any
+order and however often a change comes: a late change with a lower seq never
+overrides, a delete is remembered against older changes, and a replayed batch
+replaces itself. Spark's checkpoint saves progress only after a batch is stored.
 
 ``ChangeFileSummaryStream`` keeps per-batch partial aggregates (one row per
 file and change id), so the per-file statistics of the change records are
@@ -25,111 +19,71 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.operators.changes import last_per_key
 from kontor.operators.dedup import first_per_key
+from kontor.plans.customers import APPLY_CUSTOMER_CHANGES_SQL, BASE_DAY, extract_of
 from kontor.session import scratch_dir
-from kontor.sources.tables import SCHEMAS, stream_path
+from kontor.sources.changelog import ChangeLogTable
+from kontor.sources.tables import SCHEMAS, read_table, stream_path
 
 KEYS = ["land", "NUMMER"]
 CHANGE_VALUES = ["NAME", "PLZ", "ORT", "EMAIL", "UMSATZ"]
-STATE_COLUMNS = KEYS + CHANGE_VALUES + ["GESPERRT", "seq", "change_id", "deleted", "in_base", "base_gesperrt"]
-BASE_VERSION = -1
+STATE_SCHEMA = ("land STRING, NUMMER STRING, seq BIGINT, change_id BIGINT, arrived_at TIMESTAMP, file_name STRING, "
+                "deleted BOOLEAN, NAME STRING, PLZ STRING, ORT STRING, EMAIL STRING, UMSATZ DECIMAL(12,2), "
+                "in_base BOOLEAN, base_gesperrt BOOLEAN")
+ORDER = ["seq", "change_id", "arrived_at", "file_name"]
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
-
-
-def complete_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Batch ids of state versions whose write committed (``_SUCCESS`` present)."""
-    fs, root, jvm = _fs(spark, table_dir)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+def base_rows(base: DataFrame) -> DataFrame:
+    """Table rows of the first extract: lowest rec_no per key, no change applied."""
+    kept = first_per_key(base.select(*KEYS, "rec_no", *CHANGE_VALUES, "GESPERRT"), KEYS, ["rec_no"])
+    return kept.select(
+        *KEYS, F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("bigint").alias("change_id"),
+        F.lit(None).cast("timestamp").alias("arrived_at"), F.lit(None).cast("string").alias("file_name"),
+        F.lit(False).alias("deleted"), *CHANGE_VALUES, F.lit(True).alias("in_base"), F.col("GESPERRT").alias("base_gesperrt"))
 
 
-def _version_path(table_dir: str, version: int) -> str:
-    return f"{table_dir.rstrip('/')}/v={version}"
+def change_rows(changes: DataFrame) -> DataFrame:
+    """Table rows of raw change records."""
+    return changes.select(*KEYS, *ORDER, (F.upper("op") == "D").alias("deleted"), *CHANGE_VALUES,
+                          F.lit(False).alias("in_base"), F.lit(None).cast("boolean").alias("base_gesperrt"))
 
 
-def base_state(base: DataFrame) -> DataFrame:
-    """State rows of the base extract: lowest rec_no per key, no change applied."""
-    kept = first_per_key(base.select("land", "NUMMER", "rec_no", *CHANGE_VALUES, "GESPERRT"), KEYS, ["rec_no"])
-    return kept.select(
-        *KEYS, *CHANGE_VALUES, "GESPERRT", F.lit(None).cast("bigint").alias("seq"),
-        F.lit(None).cast("bigint").alias("change_id"), F.lit(False).alias("deleted"),
-        F.lit(True).alias("in_base"), F.col("GESPERRT").alias("base_gesperrt"),
-    )
-
-
-def merge_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """New state after folding ``changes`` (raw change records) into ``state``."""
-    clean = first_per_key(
-        changes.select("change_id", "arrived_at", "file_name", *KEYS, "seq", "op", *CHANGE_VALUES),
-        ["change_id"], ["arrived_at", "file_name"],
-    ).withColumn("op", F.upper("op"))
-    latest = last_per_key(clean.select(*KEYS, "seq", "change_id", "op", *CHANGE_VALUES), KEYS, ["seq", "change_id"])
-    s = state.select(*[F.col(c).alias("s_" + c) for c in STATE_COLUMNS], F.lit(True).alias("_has_s"))
-    c = latest.select(*[F.col(x).alias("c_" + x) for x in KEYS + ["seq", "change_id", "op"] + CHANGE_VALUES])
-    cond = F.col("s_land").eqNullSafe(F.col("c_land")) & F.col("s_NUMMER").eqNullSafe(F.col("c_NUMMER"))
-    j = s.join(c, cond, "full_outer")
-    newer = F.col("c_op").isNotNull() & (
-        F.col("_has_s").isNull() | F.col("s_seq").isNull()
-        | (F.struct(F.col("c_seq"), F.col("c_change_id")) > F.struct(F.col("s_seq"), F.col("s_change_id")))
-    )
-    in_base = F.coalesce(F.col("s_in_base"), F.lit(False))
-    take = {
-        **{k: F.when(newer, F.col("c_" + k)).otherwise(F.col("s_" + k)) for k in KEYS + CHANGE_VALUES},
-        "GESPERRT": F.when(newer, F.when(in_base, F.col("s_base_gesperrt")).otherwise(F.lit(False)))
-        .otherwise(F.col("s_GESPERRT")),
-        "seq": F.when(newer, F.col("c_seq")).otherwise(F.col("s_seq")),
-        "change_id": F.when(newer, F.col("c_change_id")).otherwise(F.col("s_change_id")),
-        "deleted": F.when(newer, F.col("c_op") == "D").otherwise(F.col("s_deleted")),
-        "in_base": in_base,
-        "base_gesperrt": F.when(in_base, F.col("s_base_gesperrt")),
-    }
-    return j.select(*[take[c].alias(c) for c in STATE_COLUMNS])
-
-
-def current_table(state: DataFrame) -> DataFrame:
-    """The customer master: state rows that are not deleted."""
-    return state.where(~F.col("deleted")).select(*KEYS, *CHANGE_VALUES, "GESPERRT")
+def merged_rows(rows: DataFrame) -> DataFrame:
+    """One row per key: the winning change, and what the first extract says of the key."""
+    values = ["deleted", *CHANGE_VALUES]
+    # The smallest wins; rows of the first extract have no seq and lose to any change.
+    place = F.struct(F.col("seq").isNull(), -F.col("seq"), -F.col("change_id"), "arrived_at", "file_name", *values)
+    best = rows.groupBy(*KEYS).agg(
+        F.min_by(F.struct(*ORDER, *values), place).alias("best"),
+        F.max("in_base").alias("in_base"), F.max("base_gesperrt").alias("base_gesperrt"))
+    return best.select(*KEYS, "best.*", "in_base", "base_gesperrt")
 
 
 class CustomerChangeStream:
-    """Structured Streaming job applying change files to the customer master."""
+    """Structured Streaming job applying change files to the customer master.
 
-    def __init__(self, spark: SparkSession, landing: str, table_dir: str, checkpoint: str,
-                 max_files_per_trigger: int = 50):
-        self.spark, self.landing, self.table_dir, self.checkpoint = spark, landing, table_dir, checkpoint
-        self.max_files = max_files_per_trigger
-
-    def ensure_base(self, base: DataFrame) -> None:
-        """Write the base extract as the initial version, on the first run only."""
-        if BASE_VERSION not in complete_versions(self.spark, self.table_dir):
-            base_state(base).write.mode("overwrite").parquet(_version_path(self.table_dir, BASE_VERSION))
+    ``compact_after`` is the number of waiting batches from which the job merges them itself; with a
+    job of its own for ``table.compact()``, set it high.
+    """
 
-    def state(self, before: int | None = None) -> DataFrame:
-        versions = [v for v in complete_versions(self.spark, self.table_dir) if before is None or v < before]
-        if not versions:
-            raise RuntimeError("no state version yet; call ensure_base first")
-        return self.spark.read.parquet(_version_path(self.table_dir, versions[-1]))
+    def __init__(self, spark: SparkSession, landing: str, table_dir: str, checkpoint: str,
+                 max_files_per_trigger: int = 50, ranges: int = 64, compact_after: int = 20):
+        self.spark, self.landing, self.checkpoint = spark, landing, checkpoint
+        self.max_files, self.compact_after = max_files_per_trigger, compact_after
+        self.table = ChangeLogTable(spark, table_dir, STATE_SCHEMA, KEYS, merged_rows, ranges)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """foreachBatch body: derive version ``batch_id`` from the newest earlier one."""
-        merged = merge_changes(self.state(before=batch_id), batch)
-        merged.write.mode("overwrite").parquet(_version_path(self.table_dir, batch_id))
+        """foreachBatch body."""
+        self.table.add(change_rows(batch), batch_id)
+        if len(self.table.waiting()) >= self.compact_after:
+            self.table.compact()
 
     def run_available(self, base: DataFrame) -> None:
-        """Process every change file that has landed and not been applied, then stop."""
-        self.ensure_base(base)
+        """Process every change file that has landed and not been applied, then stop.
+
+        ``base`` is loaded on the first run only.
+        """
+        self.table.create(base_rows(base))
         stream = (self.spark.readStream.schema(SCHEMAS["change_records"])
                   .option("maxFilesPerTrigger", self.max_files).parquet(self.landing))
         query = (stream.writeStream.foreachBatch(self.apply_batch)
@@ -137,7 +91,20 @@ class CustomerChangeStream:
         query.awaitTermination()
 
     def current(self) -> DataFrame:
-        return current_table(self.state())
+        """The customer master as of now."""
+        blocked = F.when(F.col("in_base"), F.col("base_gesperrt")).otherwise(F.lit(False))
+        return self.table.rows().where(~F.col("deleted")).select(*KEYS, *CHANGE_VALUES, blocked.alias("GESPERRT"))
+
+
+def stream_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last full extract, kept current from the change records read as a stream."""
+    root = scratch_dir(spark, "change-stream")
+    job = CustomerChangeStream(spark, stream_path(data_dir, "change_records"), f"{root}/table", f"{root}/checkpoint")
+    job.run_available(extract_of(read_table(spark, data_dir, "customer_extracts"), BASE_DAY))
+    return job.current()
+
+
+STREAM_CUSTOMER_CHANGES_SQL = APPLY_CUSTOMER_CHANGES_SQL
 
 
 def summarize_partials(per_id: DataFrame) -> DataFrame:
