@@ -7,25 +7,28 @@ with their scale.
 
 Two writers are provided:
 
-``publish_per_group``  one file per group value (a land), written by the task
-    that holds the group's sorted lines, encoded strictly in code page 850 and
-    moved into place atomically. A group whose text holds a character code
-    page 850 lacks is reported as failed and its previous file is kept.
+``publish_per_group``  one file per group value (a land), encoded strictly in code page
+    850 by Spark, joined and moved into place by the file system itself, so any store that
+    Hadoop reaches will do. A group whose text holds a character code page 850 lacks is
+    reported as failed and its previous file is kept.
 ``write_csv`` / ``read_csv``  Spark's CSV source in ISO-8859-1 with the upper
     128 characters translated, for lossless round trips of whole tables.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kontor.functions.codepage import cp850_unmappable, from_cp850_carrier, to_cp850_carrier
-from kontor.session import ship_package
+from kontor.session import materialize
+from kontor.sources.stored import _fs
 
 
 def csv_field(c: F.Column) -> F.Column:
@@ -43,136 +46,59 @@ def header_line(columns: Sequence[str]) -> str:
     return ";".join(columns)
 
 
-def _part_writer(staging: str, group_col: str):
-    """Writes each (bucket, group) run of sorted lines to its own part file."""
-
-    def write(batches):
-        import os
-
-        import pyarrow as pa
-        from pyspark import TaskContext
-
-        attempt = TaskContext.get().taskAttemptId()
-        results = []
-        current = None  # [bucket, group, handle, tmp, final, lines, bytes, error]
-
-        def close(entry):
-            bucket, group, handle, tmp, final, lines, nbytes, error = entry
-            handle.close()
-            if error is None:
-                os.replace(tmp, final)
-            else:
-                os.remove(tmp)
-            results.append((group, bucket, lines, nbytes, error))
-
-        for rb in batches:
-            buckets = rb.column("_bucket").to_pylist()
-            groups = rb.column(group_col).to_pylist()
-            texts = rb.column("text").to_pylist()
-            for bucket, group, text in zip(buckets, groups, texts):
-                if current is None or current[0] != bucket or current[1] != group:
-                    if current is not None:
-                        close(current)
-                    folder = os.path.join(staging, str(group))
-                    os.makedirs(folder, exist_ok=True)
-                    final = os.path.join(folder, f"part-{bucket:06d}")
-                    tmp = f"{final}.{attempt}.tmp"
-                    current = [bucket, group, open(tmp, "wb"), tmp, final, 0, 0, None]
-                if current[7] is not None:
-                    continue
-                try:
-                    data = (text + "\r\n").encode("cp850")
-                except UnicodeEncodeError as exc:
-                    current[7] = f"character not in code page 850: {text[exc.start:exc.end]!r}"
-                    continue
-                current[2].write(data)
-                current[5] += 1
-                current[6] += len(data)
-        if current is not None:
-            close(current)
-        if results:
-            cols = list(zip(*results))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(cols[0], pa.string()), pa.array(cols[1], pa.int32()), pa.array(cols[2], pa.int64()),
-                 pa.array(cols[3], pa.int64()), pa.array(cols[4], pa.string())],
-                names=[group_col, "_bucket", "lines", "bytes", "error"],
-            )
-
-    return write
-
-
-def _assembler(staging: str, out_dir: str, group_col: str, suffix: str):
-    """Concatenates a group's parts in bucket order into its file, atomically."""
-
-    def assemble(batches):
-        import os
-        import shutil
-
-        import pyarrow as pa
-        from pyspark import TaskContext
-
-        attempt = TaskContext.get().taskAttemptId()
-        for rb in batches:
-            out = {group_col: [], "status": []}
-            for group, buckets in zip(rb.column(group_col).to_pylist(), rb.column("buckets").to_pylist()):
-                final = os.path.join(out_dir, f"{group}{suffix}")
-                tmp = os.path.join(out_dir, f".{group}{suffix}.{attempt}.tmp")
-                with open(tmp, "wb") as target:
-                    for bucket in sorted(buckets):
-                        with open(os.path.join(staging, str(group), f"part-{bucket:06d}"), "rb") as part:
-                            shutil.copyfileobj(part, target, 1 << 22)
-                os.replace(tmp, final)
-                out[group_col].append(group)
-                out["status"].append("written")
-            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([(group_col, pa.string()), ("status", pa.string())]))
-
-    return assemble
+def _joined(system, parts: list, gateway):
+    """One file with the bytes of ``parts`` in order; the file system appends the others to the first."""
+    if len(parts) > 1:
+        rest = gateway.new_array(gateway.jvm.org.apache.hadoop.fs.Path, len(parts) - 1)
+        for i, part in enumerate(parts[1:]):
+            rest[i] = part
+        system.concat(parts[0], rest)
+    return parts[0]
 
 
 def publish_per_group(lines: DataFrame, out_dir: str, group_col: str = "land", order_col: str = "line_no",
-                      suffix: str = ".csv", num_buckets: int | None = None) -> DataFrame:
+                      suffix: str = ".csv") -> DataFrame:
     """Write one CRLF-terminated code page 850 file per group value.
 
-    ``lines`` holds (group_col, order_col, text). ``out_dir`` must be a folder
-    all executors can write (a shared mount). The lines are cut into ranges
-    of (group, order) and every range is rendered and encoded by its own task
-    into a part file, so a group holding a third of all lines is spread over
-    many tasks. Each group's parts are then concatenated in order (a plain
-    byte copy, one task per group) and moved into place atomically. A group
-    with a character code page 850 lacks is reported as failed and its
-    previous file is kept. Returns one status row per group: written (with
-    line and byte counts) or failed (with the reason).
+    ``lines`` holds (group_col, order_col, text); group values must be usable as file names. Lines
+    are stored once, with their bytes. Where the file system can append files to each other without
+    copying them (``concat``), ranges of (group, order) are written as parts by many tasks and
+    then joined; elsewhere one task writes each group. A finished file replaces
+    the previous one in one step. A group with a character code page 850 lacks is
+    reported as failed and its previous file is kept. Returns one status row per
+    group: written (with line and byte counts) or failed (with the reason).
     """
-    import shutil
-    import uuid
-
     spark = lines.sparkSession
-    ship_package(spark)
-    n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staging = f"{out_dir.rstrip('/')}/.parts-{uuid.uuid4().hex[:12]}"
-    os.makedirs(staging)
+    text = F.col("text")
+    encoded = materialize(lines.select(
+        group_col, order_col, F.when(cp850_unmappable(text), text).alias("bad"),
+        F.when(~cp850_unmappable(text), F.encode(to_cp850_carrier(text), "ISO-8859-1")).alias("data")), "csv-lines")
+    groups = encoded.groupBy(group_col).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.octet_length("data") + 2).alias("bytes"), F.min("bad").alias("bad")).collect()
+    good = [r[group_col] for r in groups if r["bad"] is None]
+
+    system, out, jvm = _fs(spark, out_dir)
+    staging = jvm.org.apache.hadoop.fs.Path(out, f"_parts-{uuid.uuid4().hex[:12]}")
+    wanted = encoded.where(F.col(group_col).isin(good))
+    if system.hasPathCapability(out, "fs.capability.paths.concat"):
+        dealt = wanted.repartitionByRange(group_col, order_col)
+    else:
+        dealt = wanted.repartition(max(len(good), 1), group_col)
     try:
-        ordered = lines.repartitionByRange(n, group_col, order_col).sortWithinPartitions(group_col, order_col)
-        part_schema = T.StructType([
-            T.StructField(group_col, T.StringType()), T.StructField("_bucket", T.IntegerType()),
-            T.StructField("lines", T.LongType()), T.StructField("bytes", T.LongType()),
-            T.StructField("error", T.StringType()),
-        ])
-        parts = ordered.select(F.spark_partition_id().alias("_bucket"), group_col, "text").mapInArrow(_part_writer(staging, group_col), part_schema)
-        # One row per written part: bounded by groups x buckets.
-        per_group = parts.groupBy(group_col).agg(
-            F.collect_list("_bucket").alias("buckets"), F.sum("lines").alias("lines"),
-            F.sum("bytes").alias("bytes"), F.min("error").alias("error")).collect()
-        good = [(r[group_col], r["buckets"]) for r in per_group if r["error"] is None]
-        if good:
-            todo = spark.createDataFrame(good, f"{group_col} string, buckets array<int>")
-            todo.repartition(len(good), group_col).mapInArrow(
-                _assembler(staging, out_dir, group_col, suffix), f"{group_col} string, status string").collect()
-        rows = [(r[group_col], "written" if r["error"] is None else "failed",
-                 r["lines"] if r["error"] is None else None, r["bytes"] if r["error"] is None else None,
-                 r["error"]) for r in per_group]
+        # A string cast from bytes keeps them, and the text writer writes them as they are.
+        (dealt.sortWithinPartitions(group_col, order_col).select(group_col, F.col("data").cast("string").alias("value"))
+         .write.partitionBy(group_col).option("lineSep", "\r\n").text(staging.toString()))
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(system.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+        replace = SparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        replace[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+        for folder in (status.getPath() for status in system.listStatus(staging) if status.isDirectory()):
+            group = unquote(folder.getName().split("=", 1)[1])
+            parts = sorted((status.getPath() for status in system.listStatus(folder)), key=lambda p: p.getName())
+            files.rename(_joined(system, parts, SparkContext._gateway), jvm.org.apache.hadoop.fs.Path(out, f"{group}{suffix}"), replace)
     finally:
-        shutil.rmtree(staging, ignore_errors=True)
+        system.delete(staging, True)
+    rows = [(r[group_col], "written", r["lines"], r["bytes"], None) if r["bad"] is None else
+            (r[group_col], "failed", None, None, f"character not in code page 850: {r['bad']}") for r in groups]
     return spark.createDataFrame(rows, f"{group_col} string, status string, lines bigint, bytes bigint, error string")
 
 

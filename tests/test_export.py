@@ -4,6 +4,7 @@ cannot be encoded keeping its previous file."""
 import os
 
 from kontor.plans import export
+from kontor.sources import csv850
 from kontor.sources.csv850 import publish_per_group
 from tests.oracle import assert_same
 
@@ -49,10 +50,36 @@ def test_unencodable_land_fails_and_keeps_its_file(spark, tmp_path):
     # Made-up lines for the test; the euro sign has no code page 850 byte.
     rows = [("F01", i, f"a;{i}") for i in range(1, 40)] + [("F02", 1, "x"), ("F02", 2, "price € 5")]
     df = spark.createDataFrame(rows, "land string, line_no bigint, text string")
-    status = {r.land: r for r in publish_per_group(df, out, num_buckets=5).collect()}
+    status = {r.land: r for r in publish_per_group(df, out).collect()}
     assert status["F01"].status == "written" and status["F02"].status == "failed"
     assert "€" in status["F02"].error
     assert _lines_of(os.path.join(out, "F01.csv")) == [f"a;{i}" for i in range(1, 40)]
     with open(os.path.join(out, "F02.csv"), "rb") as fh:
         assert fh.read() == b"old\r\n"
-    assert sorted(os.listdir(out)) == ["F01.csv", "F02.csv"]
+    # A local file system keeps checksums beside its files.
+    assert sorted(f for f in os.listdir(out) if not f.endswith(".crc")) == ["F01.csv", "F02.csv"]
+    # A second run replaces the file.
+    publish_per_group(df.where("land = 'F01' AND line_no < 3"), out).collect()
+    assert _lines_of(os.path.join(out, "F01.csv")) == ["a;1", "a;2"]
+
+
+def test_parts_are_joined_in_order():
+    class System:
+        def concat(self, first, rest):
+            self.joined = [first, *rest]
+
+    class Gateway:
+        class jvm:
+            class org:
+                class apache:
+                    class hadoop:
+                        class fs:
+                            Path = str
+
+        @staticmethod
+        def new_array(kind, n):
+            return [None] * n
+
+    system = System()
+    assert csv850._joined(system, ["a"], Gateway) == "a" and not hasattr(system, "joined")
+    assert csv850._joined(system, ["a", "b", "c"], Gateway) == "a" and system.joined == ["a", "b", "c"]
