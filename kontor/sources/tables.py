@@ -40,6 +40,7 @@ SCHEMAS = {
         "loaded_at TIMESTAMP, target_bytes BIGINT"
     ),
     "memo_files": "path STRING, content BINARY",
+    "return_receipts": "receipt_no BIGINT, land STRING, RECHNUNG STRING, ART_NR STRING, MENGE BIGINT, EINGANG STRING",
     "change_manifest": "file_name STRING, changes BIGINT, checksum BIGINT",
 }
 

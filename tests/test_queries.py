@@ -15,6 +15,8 @@ MODULES = [
     "kontor.plans.audits",
     "kontor.plans.invoice",
     "kontor.plans.reports",
+    "kontor.plans.retention",
+    "kontor.plans.returns",
     "kontor.plans.quality",
     "kontor.plans.customers",
     "kontor.plans.export",
