@@ -32,3 +32,7 @@ def test_late_headers_redelivery_and_restarts(spark, small_dir, tmp_path):
     assert 0 < first < facts.count()
     assert stored < {path.name for path in (tmp_path / "facts").rglob("*.parquet")}
     assert_same(facts, small_dir, INVOICE_FACTS_SQL)
+    # Waiting rows take little more room than they did on arrival.
+    arrived, kept = (sum(path.stat().st_size for name in names for path in (tmp_path / name).rglob("*") if path.is_file())
+                     for names in (("headers", "lines"), ("checkpoint",)))
+    assert kept < 2 * arrived
