@@ -1,11 +1,20 @@
 """Headers and lines lose their repeats before they meet, so facts are never dealt out anew."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from kontor.plans.invoice import build_invoice_facts
+from kontor.plans.reports import invoice_facts_with_customers
 from kontor.sources.tables import SCHEMAS, read_table
 
 
+def shuffled_columns(df):
+    plan = df._jdf.queryExecution().explainString(
+        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)]
+
+
 def test_lines_without_number_are_paired_by_many_tasks(spark, small_dir):
     def rows(table, **values):
         names = [c.split(" ")[0] for c in SCHEMAS[table].split(", ")]
@@ -21,3 +30,14 @@ def test_lines_without_number_are_paired_by_many_tasks(spark, small_dir):
     facts = build_invoice_facts(headers, lines, *rest, legacy=True)
     assert facts.count() == facts.distinct().count() == 20 * 20
     assert facts.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_customers_join_headers_not_facts(spark, small_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = shuffled_columns(invoice_facts_with_customers(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert any("BEZEICHNG" in columns for columns in shuffled)
+    assert not any({"BEZEICHNG", "AUFTRAG_NR"} <= columns for columns in shuffled)
